@@ -48,9 +48,9 @@ def day_text_status(text: Column | str) -> Column:
     with Gregorian leap years. Plain arithmetic, so every year 0000-9999 is accepted.
     """
     c = F.col(text) if isinstance(text, str) else text
-    year = F.substring(c, 1, 4).cast("int")
-    month = F.substring(c, 6, 2).cast("int")
-    day = F.substring(c, 9, 2).cast("int")
+    year = F.substring(c, 1, 4).try_cast("int")
+    month = F.substring(c, 6, 2).try_cast("int")
+    day = F.substring(c, 9, 2).try_cast("int")
     leap = ((year % 4 == 0) & (year % 100 != 0)) | (year % 400 == 0)
     month_len = (
         F.when(month.isin(1, 3, 5, 7, 8, 10, 12), 31)

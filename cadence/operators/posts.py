@@ -74,7 +74,7 @@ def post_engagement(posts: DataFrame) -> DataFrame:
         F.count("upvotes").alias("_n"),
     )
     everything = Window.partitionBy()
-    overall = F.sum("_sum").over(everything) / F.sum("_n").over(everything)
+    overall = F.try_divide(F.sum("_sum").over(everything), F.sum("_n").over(everything))
     return (
         per_community.withColumn("overall_mean_upvotes", overall.cast("double"))
         .where(F.col("community").isNotNull())

@@ -78,15 +78,43 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def exact_quartiles(values: DataFrame, probabilities: Sequence[float] = QUARTILES) -> DataFrame:
-    """Linear-interpolation quantiles ``(column, p, q)`` of a long ``(column, value)`` table.
+def value_histogram(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column, value, n)``: how often each non-missing numeric value occurs.
 
-    The p-quantile of sorted values v0..v(n-1) interpolates at position (n-1)p. Values are
-    reduced to a histogram, a distributed running total gives each distinct value its
-    position range, and the two values around each target position are picked with a
-    broadcast range join against a table of one row per column and position.
+    Every numeric statistic below is derived from this table, so a profile scans the data
+    once for all numeric columns; the table is written to the checkpoint location, which
+    also fixes it for the distributed running totals.
+    """
+    return long_numeric(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
+def moments(hist: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation (two-pass), min and max per column."""
+    first = hist.groupBy("column").agg(
+        F.sum("n").alias("count"),
+        F.try_divide(F.sum(F.col("value") * F.col("n")), F.sum("n")).alias("mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    spread = hist.join(F.broadcast(first.select("column", F.col("mean").alias("_mean"))), on="column")
+    squares = spread.groupBy("column").agg(
+        F.sum(F.col("n") * (F.col("value") - F.col("_mean")) ** 2).alias("_ss")
+    )
+    return first.join(squares, on="column").select(
+        "column", "count", "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.try_divide(F.col("_ss"), F.col("count") - 1))).alias("std"),
+        "min", "max",
+    )
+
+
+def exact_quartiles(hist: DataFrame, probabilities: Sequence[float] = QUARTILES) -> DataFrame:
+    """Linear-interpolation quantiles ``(column, p, q)`` from a value histogram.
+
+    The p-quantile of sorted values v0..v(n-1) interpolates at position (n-1)p. A
+    distributed running total gives each distinct value its position range, and the two
+    values around each target position are picked with a broadcast range join against a
+    table of one row per column and position.
     """
-    hist = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
     positioned = running_totals(hist, "n", ["value"], within=["column"])
     sizes = hist.groupBy("column").agg(F.sum("n").alias("total"))
     targets = sizes.select(
@@ -116,44 +144,49 @@ def exact_quartiles(values: DataFrame, probabilities: Sequence[float] = QUARTILE
     )
 
 
+def describe_from_histogram(df: DataFrame, columns: Sequence[str], hist: DataFrame) -> DataFrame:
+    quart = exact_quartiles(hist).groupBy("column").pivot("p", [float(p) for p in QUARTILES]).agg(
+        F.first("q")
+    )
+    quart = quart.select("column", *[F.col(f"`{float(p)}`").alias(n)
+                                     for p, n in zip(QUARTILES, ["q25", "q50", "q75"])])
+    stats = moments(hist).join(quart, on="column", how="left")
+    return _column_names(df, columns).join(stats, on="column", how="left").select(
+        "column",
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        *[F.col(s).cast("double").alias(s) for s in NUMERIC_STATS[1:]],
+    )
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, approximate: bool = False,
                      accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each numeric column.
 
-    ``approximate`` uses a Greenwald-Khanna sketch per column (``percentile_approx``), whose
-    memory does not grow with the data; quartiles are then actual column values whose rank
-    is within count/accuracy of the target.
+    Exact quartiles come from the value histogram. ``approximate`` instead keeps a
+    Greenwald-Khanna sketch per column (``percentile_approx``), whose memory does not grow
+    with the data; quartiles are then actual values whose rank is within count/accuracy of
+    the target.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
+    if not approximate:
+        return describe_from_histogram(df, columns, value_histogram(df, columns).checkpoint(eager=True))
     values = long_numeric(df, columns)
-    basic = [
+    sketch = F.percentile_approx("value", F.array(*[F.lit(p) for p in QUARTILES]), accuracy)
+    stats = values.groupBy("column").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
         F.max("value").alias("max"),
-    ]
-    if approximate:
-        sketch = F.percentile_approx("value", F.array(*[F.lit(p) for p in QUARTILES]), accuracy)
-        stats = values.groupBy("column").agg(*basic, sketch.alias("_q")).select(
-            "column", "count", "mean", "std", "min",
-            *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])], "max",
-        )
-    else:
-        quart = exact_quartiles(values).groupBy("column").pivot("p", [float(p) for p in QUARTILES]).agg(
-            F.first("q")
-        )
-        quart = quart.select("column", *[F.col(f"`{float(p)}`").alias(n)
-                                         for p, n in zip(QUARTILES, ["q25", "q50", "q75"])])
-        stats = values.groupBy("column").agg(*basic).join(quart, on="column", how="left")
-    names = _column_names(df, columns)
-    return (
-        names.join(stats, on="column", how="left")
-        .select(
-            "column",
-            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-            *[F.col(s).cast("double").alias(s) for s in NUMERIC_STATS[1:]],
-        )
+        sketch.alias("_q"),
+    ).select(
+        "column", "count", "mean", "std", "min",
+        *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])], "max",
+    )
+    return _column_names(df, columns).join(stats, on="column", how="left").select(
+        "column",
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        *[F.col(s).cast("double").alias(s) for s in NUMERIC_STATS[1:]],
     )
 
 
@@ -187,18 +220,27 @@ def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> D
 
 def value_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Percentage of each value among a column's non-missing rows, to one decimal."""
-    counts = value_counts(df, columns)
+    return shares_from_counts(value_counts(df, columns))
+
+
+def shares_from_counts(counts: DataFrame) -> DataFrame:
     totals = counts.groupBy("column").agg(F.sum("n").alias("_total"))
     return counts.join(F.broadcast(totals), on="column").select(
         "column", "value", F.round(F.col("n") * 100.0 / F.col("_total"), 1).alias("share_pct")
     )
 
 
-def histogram(df: DataFrame, columns: Sequence[str], bins: int = 6) -> DataFrame:
+def histogram(df: DataFrame, columns: Sequence[str], bins: int = 6, hist: DataFrame | None = None) -> DataFrame:
     """``bins`` equal-width bins from min to max per column; the maximum falls in the last
-    bin, a constant column is widened by 0.5 each way, and empty bins are reported as 0."""
-    values = long_numeric(df, columns)
-    bounds = values.groupBy("column").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
+    bin, a constant column is widened by 0.5 each way, and empty bins are reported as 0.
+
+    Counts are summed from the value histogram (given, or computed here), so each distinct
+    value is placed once however often it occurs.
+    """
+    hist = (hist if hist is not None else value_histogram(df, columns)).where(
+        F.col("column").isin(list(columns))
+    )
+    bounds = hist.groupBy("column").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
     same = F.col("_min") == F.col("_max")
     bounds = bounds.select(
         "column",
@@ -207,10 +249,10 @@ def histogram(df: DataFrame, columns: Sequence[str], bins: int = 6) -> DataFrame
     )
     position = F.floor(bins * (F.col("value") - F.col("lo")) / (F.col("hi") - F.col("lo")))
     counted = (
-        values.join(F.broadcast(bounds), on="column")
-        .select("column", F.least(position + 1, F.lit(bins)).cast("int").alias("bin"))
+        hist.join(F.broadcast(bounds), on="column")
+        .select("column", F.least(position + 1, F.lit(bins)).cast("int").alias("bin"), "n")
         .groupBy("column", "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     width = (F.col("hi") - F.col("lo")) / bins
     every_bin = bounds.select("column", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
@@ -240,28 +282,43 @@ def profile(
     count_columns: Sequence[str] = (),
     share_columns: Sequence[str] = (),
 ) -> DataFrame:
-    """Long ``(column, statistic, label, value)`` rows gathering the summaries above."""
+    """Long ``(column, statistic, label, value)`` rows gathering the summaries above.
+
+    All numeric statistics come from one materialised value histogram and all text
+    statistics from one value-count table, so the data is scanned once for each kind.
+    """
     none = F.lit(None)
     shape = table_shape(df)
     parts = [
         _long_rows(shape, F.lit("*"), F.lit("rows"), none, F.col("n_rows")),
         _long_rows(shape, F.lit("*"), F.lit("columns"), none, F.col("n_columns")),
     ]
-    if numeric:
-        described = describe_numeric(df, numeric).unpivot(["column"], NUMERIC_STATS, "statistic", "value")
-        parts.append(_long_rows(described, F.col("column"), F.col("statistic"), none, F.col("value")))
-    if text:
-        card = column_cardinality(df, text)
-        parts.append(_long_rows(card, F.col("column"), F.lit("unique"), none, F.col("n_unique")))
-    if histogram_columns:
-        hist = histogram(df, histogram_columns)
-        parts.append(_long_rows(hist, F.col("column"), F.lit("bin"), F.col("bin"), F.col("n")))
-    if count_columns:
-        counts = value_counts(df, count_columns)
-        parts.append(_long_rows(counts, F.col("column"), F.lit("count"), F.col("value"), F.col("n")))
-    if share_columns:
-        shares = value_shares(df, share_columns)
-        parts.append(_long_rows(shares, F.col("column"), F.lit("share"), F.col("value"), F.col("share_pct")))
+    numeric_all = list(dict.fromkeys([*numeric, *histogram_columns]))
+    if numeric_all:
+        hist = value_histogram(df, numeric_all).checkpoint(eager=True)
+        if numeric:
+            described = describe_from_histogram(df, numeric, hist.where(F.col("column").isin(list(numeric))))
+            described = described.unpivot(["column"], NUMERIC_STATS, "statistic", "value")
+            parts.append(_long_rows(described, F.col("column"), F.col("statistic"), none, F.col("value")))
+        if histogram_columns:
+            binned = histogram(df, histogram_columns, hist=hist)
+            parts.append(_long_rows(binned, F.col("column"), F.lit("bin"), F.col("bin"), F.col("n")))
+    text_all = list(dict.fromkeys([*text, *count_columns, *share_columns]))
+    if text_all:
+        counts = value_counts(df, text_all)
+        if text:
+            distinct = counts.where(F.col("column").isin(list(text))).groupBy("column").agg(
+                F.count(F.lit(1)).alias("n_unique")
+            )
+            card = _column_names(df, text).join(distinct, on="column", how="left")
+            parts.append(_long_rows(card, F.col("column"), F.lit("unique"), none,
+                                    F.coalesce("n_unique", F.lit(0))))
+        if count_columns:
+            chosen = counts.where(F.col("column").isin(list(count_columns)))
+            parts.append(_long_rows(chosen, F.col("column"), F.lit("count"), F.col("value"), F.col("n")))
+        if share_columns:
+            shares = shares_from_counts(counts.where(F.col("column").isin(list(share_columns))))
+            parts.append(_long_rows(shares, F.col("column"), F.lit("share"), F.col("value"), F.col("share_pct")))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

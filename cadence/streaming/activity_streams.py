@@ -107,8 +107,8 @@ def engagement_from_totals(totals: DataFrame) -> DataFrame:
     return totals.select(
         "community",
         "post_count",
-        (F.col("upvote_sum") / F.col("upvote_n")).cast("double").alias("mean_upvotes"),
-        (F.sum("upvote_sum").over(everything) / F.sum("upvote_n").over(everything))
+        F.try_divide(F.col("upvote_sum"), F.col("upvote_n")).cast("double").alias("mean_upvotes"),
+        F.try_divide(F.sum("upvote_sum").over(everything), F.sum("upvote_n").over(everything))
         .cast("double").alias("overall_mean_upvotes"),
     ).where(F.col("community").isNotNull())
 

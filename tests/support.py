@@ -30,7 +30,7 @@ def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, digits)
+        return float(f"{value:.{digits + 6}g}")
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, dt.datetime):

@@ -66,6 +66,12 @@ def day_text_status(text: Column | str) -> Column:
     )
 
 
+def day_path(day: Column | str) -> Column:
+    """``yyyy/MM/dd`` folder path of a date (or of ``yyyy-MM-dd`` text)."""
+    d = F.col(day) if isinstance(day, str) else day
+    return F.date_format(d.cast("date"), "yyyy/MM/dd")
+
+
 def check_day_text(day: str) -> dt.date:
     """Driver-side check of one day parameter with the same rules; returns the date."""
     import re

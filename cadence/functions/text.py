@@ -45,6 +45,13 @@ def strip_symbols(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), NON_ASCII_LETTER_PATTERN, " ")
 
 
+def rejoin_words(text: Column | str, lower: bool = False) -> Column:
+    """Collapse every run of white space to one space and trim the ends (optionally
+    lower-cased), the form in which word lists are compared or joined into one text."""
+    joined = F.array_join(F.split(F.trim(_col(text)), r"\s+"), " ")
+    return F.lower(joined) if lower else joined
+
+
 def tokenize(text: Column | str, stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> Column:
     """Words of a text, case kept, without stop words and non-alphanumeric tokens.
 

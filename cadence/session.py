@@ -13,15 +13,31 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder configured as ``spark.checkpoint.dir`` (error when unset)."""
+    """The shared folder for checkpoints and job outputs.
+
+    This is ``spark.checkpoint.dir`` when the cluster sets it. Otherwise the SparkContext's
+    own checkpoint folder, if one was set; failing that, a fresh folder under /tmp for a
+    local master (one machine, so local disk is shared by all tasks) or a folder under the
+    SQL warehouse, which a cluster keeps on shared storage.
+    """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    if configured:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if sc.master.startswith("local"):
+        import tempfile
+
+        fallback = tempfile.mkdtemp(prefix="cadence-checkpoints-", dir="/tmp")
+    else:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        fallback = f"{warehouse}/_cadence_checkpoints"
+    sc.setCheckpointDir(fallback)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:

@@ -65,7 +65,8 @@ def post_engagement(posts: DataFrame) -> DataFrame:
     """Per community: posts and mean upvotes; plus the mean over all posts on every row.
 
     One aggregation per community (posts without a community kept as their own group for
-    the overall figure); the overall mean is a window over those per-community rows.
+    the overall figure); the overall mean is a scalar subquery over those per-community
+    rows, evaluated once and inlined as a constant.
     """
     per_community = posts.groupBy("community").agg(
         F.count(F.lit(1)).alias("post_count"),
@@ -73,12 +74,10 @@ def post_engagement(posts: DataFrame) -> DataFrame:
         F.sum("upvotes").alias("_sum"),
         F.count("upvotes").alias("_n"),
     )
-    everything = Window.partitionBy()
-    overall = F.try_divide(F.sum("_sum").over(everything), F.sum("_n").over(everything))
+    overall = per_community.select(F.try_divide(F.sum("_sum"), F.sum("_n")).cast("double")).scalar()
     return (
-        per_community.withColumn("overall_mean_upvotes", overall.cast("double"))
-        .where(F.col("community").isNotNull())
-        .select("community", "post_count", "mean_upvotes", "overall_mean_upvotes")
+        per_community.where(F.col("community").isNotNull())
+        .select("community", "post_count", "mean_upvotes", overall.alias("overall_mean_upvotes"))
     )
 
 

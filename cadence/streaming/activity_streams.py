@@ -16,7 +16,7 @@ which stays small however many events arrive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -103,13 +103,14 @@ def community_totals(posts: DataFrame) -> DataFrame:
 
 
 def engagement_from_totals(totals: DataFrame) -> DataFrame:
-    everything = Window.partitionBy()
+    overall = totals.select(
+        F.try_divide(F.sum("upvote_sum"), F.sum("upvote_n")).cast("double")
+    ).scalar()
     return totals.select(
         "community",
         "post_count",
         F.try_divide(F.col("upvote_sum"), F.col("upvote_n")).cast("double").alias("mean_upvotes"),
-        F.try_divide(F.sum("upvote_sum").over(everything), F.sum("upvote_n").over(everything))
-        .cast("double").alias("overall_mean_upvotes"),
+        overall.alias("overall_mean_upvotes"),
     ).where(F.col("community").isNotNull())
 
 

@@ -44,6 +44,22 @@ def test_catalog_snapshot_fails_when_export_missing(spark, scratch_dir):
 
 
 def test_run_activity_reports_writes_each(spark, sf001, scratch_dir):
-    summary = {r.report: r.n_rows for r in jobs.run_activity_reports(spark, sf001, out_root=scratch_dir).collect()}
-    assert set(summary) == {"top_categories", "weekly_session_length", "monthly_active_users", "peak_play_hours"}
-    assert summary["top_categories"] == 10 and summary["peak_play_hours"] == 10
+    from cadence.operators import activity
+    from cadence.sources.text_files import read_text_csv
+    from cadence.tables import read_table
+
+    summary = {r.report: (r.n_rows, r.path)
+               for r in jobs.run_activity_reports(spark, sf001, out_root=scratch_dir).collect()}
+    log, catalog = read_table(spark, sf001, "activity_log"), read_table(spark, sf001, "content_catalog")
+    expected = {
+        "top_categories": activity.top_categories(log, catalog),
+        "weekly_session_length": activity.weekly_session_length(log),
+        "monthly_active_users": activity.monthly_active_users(log),
+        "peak_play_hours": activity.peak_play_hours(log),
+    }
+    assert set(summary) == set(expected)
+    for name, df in expected.items():
+        n_rows, path = summary[name]
+        written = read_text_csv(spark, path, df.schema)
+        assert n_rows == df.count()
+        assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)

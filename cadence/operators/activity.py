@@ -194,3 +194,29 @@ def action_counts_by_week(
         .groupBy("week_start", "action")
         .agg(F.count(F.lit(1)).alias("n_events"))
     )
+
+
+def weekly_retention(
+    activity: DataFrame, lo: str = DEFAULT_FIRST_DAY, hi: str = DEFAULT_LAST_DAY
+) -> DataFrame:
+    """Per region and Monday week: active users, and how many of them are active in the same
+    region the following week.
+
+    Activity is reduced to distinct (region, week, user) first; the following week is then
+    an equi-join on (region, user, week + 7 days), which matches each row at most once, so
+    a heavy user adds one row per week and region however many events they have.
+    """
+    active = (
+        days_closed(star_rows(activity), lo, hi)
+        .where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
+        .select("region", week_start("event_timestamp").alias("week_start"), "user_id")
+        .distinct()
+    )
+    following = active.select(
+        "region", "user_id", F.date_sub("week_start", 7).alias("week_start"), F.lit(1).alias("_back")
+    )
+    joined = active.join(following, on=["region", "user_id", "week_start"], how="left")
+    return joined.groupBy("region", "week_start").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count("_back").alias("retained_users"),
+    ).withColumn("retention", F.col("retained_users") / F.col("active_users"))

@@ -150,3 +150,20 @@ SELECT CAST(date_trunc('week', CAST(event_timestamp AS DATE)) AS DATE) AS week_s
        count(*) AS n_events
 FROM activity_log WHERE {_KEPT_CLOSED} GROUP BY 1, 2
 """
+
+
+def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.weekly_retention(_activity(spark, tables_dir))
+
+
+WEEKLY_RETENTION_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT region, CAST(date_trunc('week', CAST(event_timestamp AS DATE)) AS DATE) AS week_start, user_id
+    FROM activity_log
+    WHERE {_KEPT_CLOSED} AND user_id IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT a.region, a.week_start, count(*) AS active_users, count(b.user_id) AS retained_users,
+       count(b.user_id) / count(*) AS retention
+FROM active a LEFT JOIN active b
+  ON a.region = b.region AND a.user_id = b.user_id AND b.week_start = a.week_start + INTERVAL 7 DAY
+GROUP BY a.region, a.week_start
+"""

@@ -17,6 +17,7 @@ CASES = [
     (plans.daily_active_users, plans.DAILY_ACTIVE_USERS_SQL),
     (plans.region_device_plays, plans.REGION_DEVICE_PLAYS_SQL),
     (plans.action_counts_by_week, plans.ACTION_COUNTS_BY_WEEK_SQL),
+    (plans.weekly_retention, plans.WEEKLY_RETENTION_SQL),
 ]
 
 

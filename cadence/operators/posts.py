@@ -218,3 +218,13 @@ def approx_top_body_terms(
     summaries = tokens.mapInPandas(_misra_gries(capacity), "term string, n long")
     merged = summaries.groupBy("term").agg(F.sum("n").alias("n"))
     return top_k(merged, [F.col("n").desc(), F.col("term").asc()], k).select("rank", "term", "n")
+
+
+def community_posting_hours(raw: DataFrame) -> DataFrame:
+    """Submissions per community and UTC hour of posting (0-23), repeats counted."""
+    hour = F.pmod(F.floor(F.col("created_utc") / 3600), F.lit(24)).cast("int")
+    return (
+        raw.where(F.col("community.display_name").isNotNull() & F.col("created_utc").isNotNull())
+        .groupBy(F.col("community.display_name").alias("community"), hour.alias("posting_hour"))
+        .agg(F.count(F.lit(1)).alias("n_posts"))
+    )

@@ -198,3 +198,17 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, term ASC) AS INTEGER) AS rank, t
        n / max(n) OVER () AS weight
 FROM summed ORDER BY n DESC, term ASC LIMIT 150
 """
+
+
+def community_posting_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.community_posting_hours(read_forum_posts(spark, tables_dir))
+
+
+COMMUNITY_POSTING_HOURS_SQL = """
+SELECT community.display_name AS community,
+       CAST(hour(make_timestamp(CAST(floor(created_utc) AS BIGINT) * 1000000)) AS INTEGER) AS posting_hour,
+       count(*) AS n_posts
+FROM forum_posts
+WHERE community.display_name IS NOT NULL AND created_utc IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -21,6 +21,7 @@ CASES = [
     (forum.top_body_terms_stripped, forum.TOP_BODY_TERMS_STRIPPED_SQL),
     (forum.community_top_terms, forum.COMMUNITY_TOP_TERMS_SQL),
     (forum.term_cloud_weights, forum.TERM_CLOUD_WEIGHTS_SQL),
+    (forum.community_posting_hours, forum.COMMUNITY_POSTING_HOURS_SQL),
 ]
 
 

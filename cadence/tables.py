@@ -42,6 +42,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables read under a declared schema, so that a day-partitioned folder keeps ``log_date``
+# as text instead of an inferred date.
+DECLARED_SCHEMAS = {"activity_log": ACTIVITY_SCHEMA, "content_catalog": CATALOG_SCHEMA}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet`` (one file, or a folder
+    of files, possibly partitioned by ``log_date``)."""
+    reader = spark.read
+    if name in DECLARED_SCHEMAS:
+        reader = reader.schema(DECLARED_SCHEMAS[name])
+    return reader.parquet(table_path(tables_dir, name))

@@ -64,3 +64,19 @@ def test_running_totals_match_prefix_sums(spark):
            for r in running_totals(df, "n", ["value"], within=["column"], num_partitions=4).collect()}
     assert got == {("c", 1.0): (0, 5), ("c", 2.0): (5, 6), ("c", 3.0): (6, 8), ("c", 9.0): (8, 12),
                    ("d", 1.0): (0, 7)}
+
+
+def test_reports_over_day_partitioned_log(spark, sf001, scratch_dir):
+    """The same reports over a copy of the log partitioned by day prune whole days."""
+    from cadence.tables import read_table
+
+    read_table(spark, sf001, "activity_log").write.partitionBy("log_date").parquet(
+        f"{scratch_dir}/activity_log.parquet"
+    )
+    read_table(spark, sf001, "content_catalog").write.parquet(f"{scratch_dir}/content_catalog.parquet")
+    for job in (activity_reports.top_categories, activity_reports.monthly_active_users):
+        flat = sorted(map(tuple, job(spark, sf001).collect()), key=repr)
+        partitioned_df = job(spark, scratch_dir)
+        assert sorted(map(tuple, partitioned_df.collect()), key=repr) == flat
+        plan = _plan(partitioned_df)
+        assert "PartitionFilters: [isnotnull(log_date" in plan

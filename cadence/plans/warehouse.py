@@ -35,11 +35,9 @@ def write_star_schema(
 ) -> DataFrame:
     """Build and write dimensions and fact from the landed rows of ``days``; return the fact."""
     loaded = landed.where(F.col("log_date").isin(days))
-    values = star.dimension_values(loaded)
-    for name in star.DIMENSIONS:
-        star.dimension_table(values, name).write.mode("overwrite").parquet(f"{root}/dim_{name}")
+    dims = write_dimensions(spark, loaded, root)
     star.content_dimension(catalog).write.mode("overwrite").parquet(f"{root}/dim_content")
-    fact = star.encode_fact_keys(loaded, read_dimensions(spark, root))
+    fact = star.encode_fact_keys(loaded, dims)
     (
         fact.hint("rebalance", "log_date")
         .write.mode("overwrite")
@@ -96,9 +94,25 @@ def fact_days_slice(
     )
 
 
-def build_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numbered distinct action, device and region values over the whole log."""
-    return star.dimension_values(read_table(spark, tables_dir, "activity_log"))
+def write_dimensions(spark: SparkSession, loaded: DataFrame, root: str) -> dict[str, DataFrame]:
+    """Number the action, device and region values of ``loaded`` and write one Parquet
+    table per dimension; returns the written tables."""
+    values = star.dimension_values(loaded)
+    for name in star.DIMENSIONS:
+        star.dimension_table(values, name).write.mode("overwrite").parquet(f"{root}/dim_{name}")
+    return read_dimensions(spark, root)
+
+
+def build_dimensions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the three numbered dimensions of the whole log; return them in long form."""
+    root = root or new_work_folder(spark, "star")
+    dims = write_dimensions(spark, read_table(spark, tables_dir, "activity_log"), root)
+    parts = [
+        dims[name].select(F.lit(name).alias("dimension"), F.col(f"{name}_id").alias("id"),
+                          F.col(name).alias("value"))
+        for name in star.DIMENSIONS
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def encode_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

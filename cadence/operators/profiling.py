@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from cadence.operators.ordering import running_totals
 
 QUARTILES = (0.25, 0.5, 0.75)
+# Percentages asked of each quantile sketch; the quartile is read off the nearest one.
+APPROX_GRID = 1000
 NUMERIC_STATS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 _NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
                   T.DecimalType)
@@ -171,7 +173,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, approx
     if not approximate:
         return describe_from_histogram(df, columns, value_histogram(df, columns).checkpoint(eager=True))
     values = long_numeric(df, columns)
-    sketch = F.percentile_approx("value", F.array(*[F.lit(p) for p in QUARTILES]), accuracy)
+    grid = [k / APPROX_GRID for k in range(1, APPROX_GRID + 1)]
+    sketch = F.percentile_approx("value", F.array(*[F.lit(g) for g in grid]), accuracy)
     stats = values.groupBy("column").agg(
         F.count(F.lit(1)).alias("count"),
         F.avg("value").alias("mean"),
@@ -179,10 +182,16 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, approx
         F.min("value").alias("min"),
         F.max("value").alias("max"),
         sketch.alias("_q"),
-    ).select(
-        "column", "count", "mean", "std", "min",
-        *[F.col("_q")[i].alias(n) for i, n in enumerate(["q25", "q50", "q75"])], "max",
     )
+    n = F.col("count")
+    picks = []
+    for p, name in zip(QUARTILES, ["q25", "q50", "q75"]):
+        # Rank nearest (n-1)p; the sketch answers percentage g with the value of 1-based
+        # rank ceil(g * n), so aim at the grid point just above (rank + 0.5) / n.
+        rank = F.floor((n - 1) * p + 0.5)
+        index = F.least(F.greatest(F.ceil((rank + 0.5) * APPROX_GRID / n), F.lit(1)), F.lit(APPROX_GRID))
+        picks.append(F.element_at("_q", index.cast("int")).alias(name))
+    stats = stats.select("column", "count", "mean", "std", "min", *picks, "max")
     return _column_names(df, columns).join(stats, on="column", how="left").select(
         "column",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 from support import assert_same, duckdb_rows
 
 from cadence.operators import profiling as ops
@@ -78,3 +79,12 @@ def test_matches_pandas_describe(spark, sf001):
         assert ours[column]["count"] == d["count"]
         for key, name in [("mean", "mean"), ("std", "std"), ("25%", "q25"), ("50%", "q50"), ("75%", "q75")]:
             assert math.isclose(getattr(ours[column], name), d[key], rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("n", [2, 3, 4, 7, 58, 101, 999, 2500])
+def test_approximate_quartiles_nearest_rank(spark, n):
+    df = spark.range(n).select(F.col("id").cast("double").alias("v"))
+    row = ops.describe_numeric(df, approximate=True).first()
+    for p, got in [(0.25, row.q25), (0.5, row.q50), (0.75, row.q75)]:
+        # Values are 0..n-1, so a value is its own position.
+        assert abs(got - (n - 1) * p) <= max(0.5, 0.01 * n)

@@ -80,3 +80,12 @@ def test_reports_over_day_partitioned_log(spark, sf001, scratch_dir):
         assert sorted(map(tuple, partitioned_df.collect()), key=repr) == flat
         plan = _plan(partitioned_df)
         assert "PartitionFilters: [isnotnull(log_date" in plan
+
+
+def test_numbering_and_ranking_empty_inputs(spark):
+    from cadence.operators.ordering import top_k
+
+    empty = spark.createDataFrame([], "k string")
+    assert number_rows(empty, [F.col("k").asc()], name="n").count() == 0
+    assert top_k(empty, [F.col("k").asc()], None).count() == 0
+    assert top_k(empty, [F.col("k").asc()], 0).count() == 0

@@ -220,3 +220,30 @@ def weekly_retention(
         F.count(F.lit(1)).alias("active_users"),
         F.count("_back").alias("retained_users"),
     ).withColumn("retention", F.col("retained_users") / F.col("active_users"))
+
+
+SKIP_ACTIONS = ("skip", "forward")
+
+
+def content_skip_rate(
+    activity: DataFrame, lo: str = DEFAULT_FIRST_DAY, hi: str = DEFAULT_LAST_DAY
+) -> DataFrame:
+    """Per content id: plays, plays whose next event in the same session is a skip or a
+    forward (exact text), and that share.
+
+    Events are ordered within a session by time (ties by the remaining columns); rows
+    without a session token or a time have no place in a sequence and are left out.
+    """
+    from cadence.operators.ordering import with_next_in_group
+
+    rows = days_closed(star_rows(activity), lo, hi).where(
+        F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    ).select("session_id", "event_timestamp", "action", "content_id", "user_id", "device", "region", "log_date")
+    order = ["event_timestamp", "action", "content_id", "user_id", "device", "region", "log_date"]
+    sequenced = with_next_in_group(rows, "session_id", order, ["action"])
+    played = sequenced.where(F.col("action") == PLAY)
+    skipped = F.col("next_action").isin(*SKIP_ACTIONS)
+    return played.groupBy("content_id").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count(F.when(skipped, F.lit(1))).alias("skipped_plays"),
+    ).withColumn("skip_rate", F.col("skipped_plays") / F.col("plays"))

@@ -167,3 +167,24 @@ FROM active a LEFT JOIN active b
   ON a.region = b.region AND a.user_id = b.user_id AND b.week_start = a.week_start + INTERVAL 7 DAY
 GROUP BY a.region, a.week_start
 """
+
+
+def content_skip_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ops.content_skip_rate(_activity(spark, tables_dir))
+
+
+CONTENT_SKIP_RATE_SQL = f"""
+WITH seq AS (
+    SELECT content_id, action,
+           lead(action) OVER (PARTITION BY session_id
+                              ORDER BY event_timestamp ASC NULLS FIRST, action ASC NULLS FIRST,
+                                       content_id ASC NULLS FIRST, user_id ASC NULLS FIRST,
+                                       device ASC NULLS FIRST, region ASC NULLS FIRST,
+                                       log_date ASC NULLS FIRST) AS next_action
+    FROM activity_log
+    WHERE {_KEPT_CLOSED} AND session_id IS NOT NULL AND event_timestamp IS NOT NULL)
+SELECT content_id, count(*) AS plays,
+       count(*) FILTER (WHERE next_action IN ('skip', 'forward')) AS skipped_plays,
+       count(*) FILTER (WHERE next_action IN ('skip', 'forward')) / count(*) AS skip_rate
+FROM seq WHERE action = 'play' GROUP BY content_id
+"""

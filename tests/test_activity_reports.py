@@ -18,6 +18,7 @@ CASES = [
     (plans.region_device_plays, plans.REGION_DEVICE_PLAYS_SQL),
     (plans.action_counts_by_week, plans.ACTION_COUNTS_BY_WEEK_SQL),
     (plans.weekly_retention, plans.WEEKLY_RETENTION_SQL),
+    (plans.content_skip_rate, plans.CONTENT_SKIP_RATE_SQL),
 ]
 
 

@@ -66,12 +66,25 @@ def number_rows(
     )
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
     offsets = offsets.select("_part", *within, "_first", "_offset")
-    joined = staged.join(F.broadcast(offsets), on=["_part", *within], how="inner")
+    joined = _join_offsets(staged, offsets, within)
     return joined.withColumn(
         name, F.col("_offset") + (F.col("_mid") - F.col("_first")) + F.lit(1)
     ).drop("_part", "_first", "_offset", "_mid")
 
 
+def _join_offsets(rows: DataFrame, offsets: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Attach each (partition, group)'s offset; groups match null-safely."""
+    renamed = offsets.select(
+        F.col("_part").alias("_o_part"), *[F.col(c).alias(f"_o_{c}") for c in within],
+        *[c for c in offsets.columns if c not in ("_part", *within)],
+    )
+    cond = F.col("_part") == F.col("_o_part")
+    for c in within:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    joined = rows.join(F.broadcast(renamed), cond, "inner")
+    return joined.drop("_o_part", *[f"_o_{c}" for c in within])
+
+
 def running_totals(
     df: DataFrame,
     weight: str,
@@ -104,7 +117,7 @@ def running_totals(
     )
     offsets = stats.withColumn("_offset", F.coalesce(F.sum("_psum").over(earlier), F.lit(0)))
     offsets = offsets.select("_part", *within, "_offset")
-    joined = local.join(F.broadcast(offsets), on=["_part", *within], how="inner")
+    joined = _join_offsets(local, offsets, within)
     through = F.col("_offset") + F.col("_local")
     return (
         joined.withColumn("_through", through)

@@ -50,11 +50,13 @@ def test_numbering_independent_of_partitions(spark, partitions):
 
 
 def test_numbering_within_groups(spark):
-    rows = [("a", "x"), ("a", None), ("a", "b"), ("b", "z"), ("b", "y")]
+    rows = [("a", "x"), ("a", None), ("a", "b"), ("b", "z"), ("b", "y"), (None, "q"), (None, "p")]
     df = spark.createDataFrame(rows, "g string, v string")
     numbered = number_rows(df, [F.col("v").asc_nulls_first()], name="n", within=["g"], num_partitions=3)
-    got = sorted((r.g, r.n, r.v) for r in numbered.collect())
-    assert got == [("a", 1, None), ("a", 2, "b"), ("a", 3, "x"), ("b", 1, "y"), ("b", 2, "z")]
+    got = sorted(((r.g, r.n, r.v) for r in numbered.collect()),
+                 key=lambda r: (r[0] is not None, r[0] or "", r[1]))
+    assert got == [(None, 1, "p"), (None, 2, "q"), ("a", 1, None), ("a", 2, "b"), ("a", 3, "x"),
+                   ("b", 1, "y"), ("b", 2, "z")]
 
 
 def test_running_totals_match_prefix_sums(spark):

@@ -49,7 +49,12 @@ def main(argv=None) -> None:
         parser.error(f"unknown job {args.job}; see 'list'")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"cadence {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"cadence {args.job}")
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .getOrCreate()
+    )
     job = getattr(importlib.import_module(f"cadence.plans.{module_name}"), function_name)
     result = job(spark, args.tables_dir)
     if args.out:

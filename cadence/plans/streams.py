@@ -1,27 +1,44 @@
-"""Streaming jobs over a folder of tables: each table file is a stream source."""
+"""Streaming jobs over a folder of tables: each table is a stream source.
+
+A table stored as one file is streamed from the folder with a file-name filter; a table
+stored as a folder of part files is streamed from that folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.session import new_work_folder
+from cadence.session import hadoop_fs, new_work_folder
 from cadence.streaming import activity_streams as st
+from cadence.tables import table_path
+
+
+def _source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    path = table_path(tables_dir, name)
+    fs, hpath = hadoop_fs(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path, None
+    return tables_dir, f"{name}.parquet"
 
 
 def stream_land_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.stream_land_activity(spark, tables_dir, new_work_folder(spark, "stream"), "activity_log.parquet")
+    source, name = _source(spark, tables_dir, "activity_log")
+    return st.stream_land_activity(spark, source, new_work_folder(spark, "stream"), name)
 
 
 def stream_hourly_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.stream_hourly_plays(spark, tables_dir, new_work_folder(spark, "stream"), "activity_log.parquet")
+    source, name = _source(spark, tables_dir, "activity_log")
+    return st.stream_hourly_plays(spark, source, new_work_folder(spark, "stream"), name)
 
 
 def stream_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.stream_daily_active_users(spark, tables_dir, new_work_folder(spark, "stream"), "activity_log.parquet")
+    source, name = _source(spark, tables_dir, "activity_log")
+    return st.stream_daily_active_users(spark, source, new_work_folder(spark, "stream"), name)
 
 
 def stream_post_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.stream_post_engagement(spark, tables_dir, new_work_folder(spark, "stream"), "forum_posts.parquet")
+    source, name = _source(spark, tables_dir, "forum_posts")
+    return st.stream_post_engagement(spark, source, new_work_folder(spark, "stream"), name)
 
 
 STREAM_LAND_ACTIVITY_SQL = "SELECT * FROM activity_log"

@@ -88,3 +88,13 @@ def test_approximate_quartiles_nearest_rank(spark, n):
     for p, got in [(0.25, row.q25), (0.5, row.q50), (0.75, row.q75)]:
         # Values are 0..n-1, so a value is its own position.
         assert abs(got - (n - 1) * p) <= max(0.5, 0.01 * n)
+
+
+def test_histogram_counts_add_up(spark, sf001):
+    from pyspark.sql import functions as F
+
+    df = survey.survey(spark, sf001)
+    totals = {r.column: r.total for r in ops.histogram(df, survey.HISTOGRAM_COLUMNS)
+              .groupBy("column").agg(F.sum("n").alias("total")).collect()}
+    for column in survey.HISTOGRAM_COLUMNS:
+        assert totals[column] == df.where(F.col(column).isNotNull()).count()

@@ -90,3 +90,18 @@ def test_rejoin_words(spark):
 
 def test_raw_schema_has_seven_fields():
     assert RAW_EVENT_SCHEMA.fieldNames()[3] == "event_timestamp"
+
+
+def test_relanding_a_changed_day_changes_only_that_day(spark, scratch_dir):
+    raw, landed = f"{scratch_dir}/raw", f"{scratch_dir}/landed"
+    header = "user_id,content_id,action,timestamp,device,region,session_id"
+    # Made-up daily files; the second delivery of 03-02 has one row more.
+    _write_day(f"{raw}/2024-03-01", [header, "1,10,play,2024-03-01 10:00:00,tv,EU,s1"])
+    _write_day(f"{raw}/2024-03-02", [header, "2,11,skip,2024-03-02 11:00:00,tv,US,s2"])
+    landing.land_days(spark, raw, landed, "2024-03-01", 2)
+    _write_day(f"{raw}/2024-03-02", [header, "2,11,skip,2024-03-02 11:00:00,tv,US,s2",
+                                     "3,12,play,2024-03-02 12:00:00,tv,US,s3"])
+    landing.land_day(spark, raw, landed, "2024-03-02")
+    counts = {r.log_date: r["count"] for r in landing.read_landed(spark, landed).groupBy("log_date").count().collect()}
+    assert counts == {"2024-03-01": 1, "2024-03-02": 2}
+    assert landing.land_days(spark, raw, landed, "2024-03-01", 0).count() == 0

@@ -48,3 +48,15 @@ def test_cleaning_rules(spark):
 def test_rounding_halves_away_from_zero(spark):
     df = spark.createDataFrame([(0,), (0,), (0,), (0,), (0,), (0,), (0,), (1,)], "a bigint")
     assert ops.keyword_means(df, ["a"]).first().mean_interest == 0.13
+
+
+def test_cleaning_matches_pandas(spark, sf001):
+    import pandas as pd
+
+    from cadence.tables import KEYWORDS
+
+    weekly = pd.read_parquet(f"{sf001}/keyword_weekly.parquet").drop(columns=["is_partial"]).dropna()
+    regional = pd.read_parquet(f"{sf001}/keyword_regional.parquet").dropna()
+    regional = regional.loc[~(regional[KEYWORDS] == 0).all(axis=1)]
+    assert sorted(r.week for r in trends.clean_trend_series(spark, sf001).collect()) == sorted(weekly["week"])
+    assert sorted(r.geo_name for r in trends.clean_trend_regions(spark, sf001).collect()) == sorted(regional["geo_name"])

@@ -107,9 +107,6 @@ def drop_columns(df: DataFrame, names) -> DataFrame:
     return df.drop(*names)
 
 
-EXPORT_COLUMNS = ["user_id", "content_id", "action", "timestamp", "device", "region", "session_id"]
-
-
 def export_logs_by_day(activity: DataFrame, out_root: str) -> None:
     """One headed CSV folder per event date (not landing day); timeless rows are skipped."""
     rows = activity.where(F.col("event_timestamp").isNotNull()).select(

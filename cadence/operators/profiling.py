@@ -102,7 +102,8 @@ def moments(hist: DataFrame) -> DataFrame:
     squares = spread.groupBy("column").agg(
         F.sum(F.col("n") * (F.col("value") - F.col("_mean")) ** 2).alias("_ss")
     )
-    return first.join(squares, on="column").select(
+    # One row per column on each side: bounded by the number of columns.
+    return first.join(F.broadcast(squares), on="column").select(
         "column", "count", "mean",
         F.when(F.col("count") > 1, F.sqrt(F.try_divide(F.col("_ss"), F.col("count") - 1))).alias("std"),
         "min", "max",
@@ -152,8 +153,8 @@ def describe_from_histogram(df: DataFrame, columns: Sequence[str], hist: DataFra
     )
     quart = quart.select("column", *[F.col(f"`{float(p)}`").alias(n)
                                      for p, n in zip(QUARTILES, ["q25", "q50", "q75"])])
-    stats = moments(hist).join(quart, on="column", how="left")
-    return _column_names(df, columns).join(stats, on="column", how="left").select(
+    stats = moments(hist).join(F.broadcast(quart), on="column", how="left")
+    return _column_names(df, columns).join(F.broadcast(stats), on="column", how="left").select(
         "column",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         *[F.col(s).cast("double").alias(s) for s in NUMERIC_STATS[1:]],
@@ -192,7 +193,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None, approx
         index = F.least(F.greatest(F.ceil((rank + 0.5) * APPROX_GRID / n), F.lit(1)), F.lit(APPROX_GRID))
         picks.append(F.element_at("_q", index.cast("int")).alias(name))
     stats = stats.select("column", "count", "mean", "std", "min", *picks, "max")
-    return _column_names(df, columns).join(stats, on="column", how="left").select(
+    return _column_names(df, columns).join(F.broadcast(stats), on="column", how="left").select(
         "column",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         *[F.col(s).cast("double").alias(s) for s in NUMERIC_STATS[1:]],
@@ -209,7 +210,7 @@ def describe_categorical(df: DataFrame, columns: Sequence[str] | None = None) ->
         F.min_by("value", F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("v"))).alias("top"),
         F.max("n").alias("freq"),
     )
-    return _column_names(df, columns).join(per_column, on="column", how="left").select(
+    return _column_names(df, columns).join(F.broadcast(per_column), on="column", how="left").select(
         "column",
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         F.coalesce("unique", F.lit(0)).cast("bigint").alias("unique"),
@@ -222,7 +223,7 @@ def column_cardinality(df: DataFrame, columns: Sequence[str] | None = None) -> D
     """Distinct non-missing values per column, exact."""
     columns = list(columns) if columns is not None else text_columns(df)
     distinct = value_counts(df, columns).groupBy("column").agg(F.count(F.lit(1)).alias("n_unique"))
-    return _column_names(df, columns).join(distinct, on="column", how="left").select(
+    return _column_names(df, columns).join(F.broadcast(distinct), on="column", how="left").select(
         "column", F.coalesce("n_unique", F.lit(0)).cast("bigint").alias("n_unique")
     )
 
@@ -319,7 +320,7 @@ def profile(
             distinct = counts.where(F.col("column").isin(list(text))).groupBy("column").agg(
                 F.count(F.lit(1)).alias("n_unique")
             )
-            card = _column_names(df, text).join(distinct, on="column", how="left")
+            card = _column_names(df, text).join(F.broadcast(distinct), on="column", how="left")
             parts.append(_long_rows(card, F.col("column"), F.lit("unique"), none,
                                     F.coalesce("n_unique", F.lit(0))))
         if count_columns:

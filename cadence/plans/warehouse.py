@@ -251,3 +251,20 @@ SESSION_SURROGATE_KEYS_SQL = """
 SELECT session_id, row_number() OVER (ORDER BY session_id) AS session_key
 FROM (SELECT DISTINCT session_id FROM activity_log WHERE session_id IS NOT NULL)
 """
+
+
+STAR_TABLES = ("fact_logs", "dim_action", "dim_device", "dim_region", "dim_content")
+
+
+def register_star_views(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Expose a written star schema as temporary views for SQL reports.
+
+    Registers ``fact_logs`` (day-partitioned, so ``log_date`` filters prune) and the four
+    dimensions; returns the view names.
+    """
+    names = []
+    for table in STAR_TABLES:
+        df = read_fact(spark, root) if table == "fact_logs" else spark.read.parquet(f"{root}/{table}")
+        df.createOrReplaceTempView(prefix + table)
+        names.append(prefix + table)
+    return names

@@ -44,3 +44,24 @@ def test_star_schema_rerun_is_idempotent(spark, sf001, scratch_dir):
     first = warehouse.build_star_schema(spark, sf001, root=scratch_dir).count()
     second = warehouse.build_star_schema(spark, sf001, root=scratch_dir).count()
     assert first == second
+
+
+def test_sql_reports_over_star_views(spark, sf001, scratch_dir):
+    from cadence.operators import activity
+    from cadence.tables import read_table
+
+    warehouse.build_star_schema(spark, sf001, root=scratch_dir)
+    warehouse.register_star_views(spark, scratch_dir, prefix="t_")
+    by_sql = spark.sql("""
+        SELECT c.category, COUNT(*) AS play_count
+        FROM t_fact_logs f
+        JOIN t_dim_action a ON f.action_id = a.action_id
+        JOIN t_dim_content c ON f.content_id = c.content_id
+        WHERE a.action = 'play' AND f.log_date BETWEEN '2025-03-10' AND '2025-05-18'
+        GROUP BY c.category
+        ORDER BY play_count DESC, category ASC NULLS FIRST
+        LIMIT 10""")
+    direct = activity.top_categories(
+        read_table(spark, sf001, "activity_log"), read_table(spark, sf001, "content_catalog")
+    )
+    assert [tuple(r) for r in by_sql.collect()] == [(r.category, r.play_count) for r in direct.orderBy("rank").collect()]

@@ -25,6 +25,7 @@ def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten categories with the most plays; each play counts once per catalogue row of its id."""
     catalog = read_table(spark, tables_dir, "content_catalog")
     return ops.top_categories(_activity(spark, tables_dir), catalog)
 
@@ -44,6 +45,7 @@ LIMIT 10
 
 
 def top_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty most played content ids; ids missing from the catalogue still count."""
     return ops.top_contents(_activity(spark, tables_dir))
 
 
@@ -58,6 +60,7 @@ FROM counted ORDER BY play_count DESC, content_id ASC NULLS FIRST LIMIT 20
 
 
 def session_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Span in seconds and event count of every (session token, Monday week)."""
     return ops.session_spans(_activity(spark, tables_dir))
 
 
@@ -71,6 +74,7 @@ GROUP BY 1, 2
 
 
 def weekly_session_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean session span per Monday week, over all actions."""
     return ops.weekly_session_length(_activity(spark, tables_dir))
 
 
@@ -85,10 +89,12 @@ SELECT week_start, avg(span_seconds) AS avg_session_length_seconds FROM spans GR
 
 
 def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per event month and region over a half-open day range."""
     return ops.monthly_active_users(_activity(spark, tables_dir))
 
 
 def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users per month and region (HyperLogLog++, 1 % error)."""
     return ops.monthly_active_users(_activity(spark, tables_dir), approximate=True)
 
 
@@ -102,6 +108,7 @@ GROUP BY 1, 2
 
 
 def peak_play_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten busiest (event date, region, hour) buckets of plays."""
     return ops.peak_play_hours(_activity(spark, tables_dir))
 
 
@@ -121,6 +128,7 @@ LIMIT 10
 
 
 def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per calendar day of event time, whole log."""
     return ops.daily_active_users(_activity(spark, tables_dir))
 
 
@@ -132,6 +140,7 @@ GROUP BY 1
 
 
 def region_device_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays per region and device pair."""
     return ops.region_device_plays(_activity(spark, tables_dir))
 
 
@@ -142,6 +151,7 @@ WHERE {_KEPT_CLOSED} AND action = 'play' GROUP BY 1, 2
 
 
 def action_counts_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per Monday week and exact action text, so spelling variants show."""
     return ops.action_counts_by_week(_activity(spark, tables_dir))
 
 
@@ -153,6 +163,7 @@ FROM activity_log WHERE {_KEPT_CLOSED} GROUP BY 1, 2
 
 
 def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users per region and week, and how many come back the next week."""
     return ops.weekly_retention(_activity(spark, tables_dir))
 
 
@@ -170,6 +181,7 @@ GROUP BY a.region, a.week_start
 
 
 def content_skip_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays per content id and how many are followed by a skip or forward in the same session."""
     return ops.content_skip_rate(_activity(spark, tables_dir))
 
 

@@ -9,6 +9,7 @@ from cadence.tables import read_table
 
 
 def log_day_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed day: rows, repeats, late, early, timeless, incomplete and orphan rows."""
     return quality.log_day_quality(
         read_table(spark, tables_dir, "activity_log"), read_table(spark, tables_dir, "content_catalog")
     )
@@ -38,6 +39,7 @@ FROM flags f JOIN repeats r ON f.log_date = r.log_date
 
 
 def duplicate_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows that occur more than once, with their number of copies."""
     return quality.duplicate_event_rows(read_table(spark, tables_dir, "activity_log"))
 
 
@@ -49,6 +51,7 @@ FROM activity_log GROUP BY ALL HAVING count(*) >= 2
 
 
 def unknown_content_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Content ids of the log missing from the catalogue, with events and users."""
     return quality.unknown_content_events(
         read_table(spark, tables_dir, "activity_log"), read_table(spark, tables_dir, "content_catalog")
     )
@@ -64,6 +67,7 @@ GROUP BY a.content_id
 
 
 def catalog_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue ids with several rows, and how many distinct versions they have."""
     return quality.catalog_conflicts(read_table(spark, tables_dir, "content_catalog"))
 
 

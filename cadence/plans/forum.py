@@ -56,38 +56,47 @@ def posts_refresh(spark: SparkSession, tables_dir: str, root: str | None = None)
 
 
 def post_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts and mean upvotes per community, with the mean over all posts."""
     return ops.post_engagement(_posts(spark, tables_dir))
 
 
 def top_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 200 most upvoted posts, a post fetched twice counted once."""
     return ops.top_posts(_posts(spark, tables_dir))
 
 
 def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title and body word lists of every post."""
     return ops.tokenize_posts(_posts(spark, tables_dir))
 
 
 def top_body_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty most frequent body words, case kept."""
     return ops.top_body_terms(_posts(spark, tables_dir))
 
 
 def top_title_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty most frequent title words, case kept."""
     return ops.top_title_terms(_posts(spark, tables_dir))
 
 
 def top_body_terms_stripped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty most frequent body words after non-letters become spaces."""
     return ops.top_body_terms_stripped(_posts(spark, tables_dir))
 
 
 def community_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten most frequent body words of each community."""
     return ops.community_top_terms(_posts(spark, tables_dir))
 
 
 def term_cloud_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to 150 word-cloud terms weighted by count over the largest count."""
     return ops.term_cloud_weights(_posts(spark, tables_dir))
 
 
 def approx_top_body_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated twenty most frequent body words from bounded summaries."""
     return ops.approx_top_body_terms(_posts(spark, tables_dir))
 
 
@@ -201,6 +210,7 @@ FROM summed ORDER BY n DESC, term ASC LIMIT 150
 
 
 def community_posting_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Submissions per community and UTC hour of posting."""
     return ops.community_posting_hours(read_forum_posts(spark, tables_dir))
 
 

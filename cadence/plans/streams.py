@@ -22,21 +22,25 @@ def _source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str |
 
 
 def stream_land_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the activity table as a stream into a day-partitioned log; returns the landed rows."""
     source, name = _source(spark, tables_dir, "activity_log")
     return st.stream_land_activity(spark, source, new_work_folder(spark, "stream"), name)
 
 
 def stream_hourly_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running plays per event date, region and hour from the activity stream."""
     source, name = _source(spark, tables_dir, "activity_log")
     return st.stream_hourly_plays(spark, source, new_work_folder(spark, "stream"), name)
 
 
 def stream_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running distinct users per event date from the activity stream."""
     source, name = _source(spark, tables_dir, "activity_log")
     return st.stream_daily_active_users(spark, source, new_work_folder(spark, "stream"), name)
 
 
 def stream_post_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running community engagement from the submissions stream."""
     source, name = _source(spark, tables_dir, "forum_posts")
     return st.stream_post_engagement(spark, source, new_work_folder(spark, "stream"), name)
 

@@ -23,44 +23,54 @@ def survey(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def share_columns(df: DataFrame) -> list[str]:
+    """Columns charted as value shares: all but the histogram and count columns."""
     return [c for c in df.columns if c not in HISTOGRAM_COLUMNS + COUNT_COLUMNS]
 
 
 def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column counts of the survey without its id column."""
     return ops.table_shape(survey(spark, tables_dir))
 
 
 def describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, mean, std, min, exact quartiles and max of each numeric answer."""
     return ops.describe_numeric(survey(spark, tables_dir))
 
 
 def approx_describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numeric summary with sketch-based quartiles."""
     return ops.describe_numeric(survey(spark, tables_dir), approximate=True)
 
 
 def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, distinct values, most frequent value and its count per text answer."""
     return ops.describe_categorical(survey(spark, tables_dir))
 
 
 def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct non-missing values per text answer."""
     return ops.column_cardinality(survey(spark, tables_dir))
 
 
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per value of every text answer."""
     df = survey(spark, tables_dir)
     return ops.value_counts(df, ops.text_columns(df))
 
 
 def value_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Percentage share of each value for the columns charted as shares."""
     df = survey(spark, tables_dir)
     return ops.value_shares(df, share_columns(df))
 
 
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six equal-width bins of the four charted numeric answers."""
     return ops.histogram(survey(spark, tables_dir), HISTOGRAM_COLUMNS)
 
 
 def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole survey profile as long (column, statistic, label, value) rows."""
     df = survey(spark, tables_dir)
     return ops.profile(
         df, ops.numeric_columns(df), ops.text_columns(df), HISTOGRAM_COLUMNS, COUNT_COLUMNS,
@@ -111,6 +121,7 @@ def _long_text(table: str, columns, types: dict | None = None) -> str:
 
 
 def describe_numeric_sql(table: str, columns) -> str:
+    """SQL of the numeric summary over ``table``."""
     return f"""
 WITH long AS {_long_numeric(table, columns)},
 stats AS (
@@ -124,10 +135,12 @@ FROM {_names(columns)} n LEFT JOIN stats s ON n."column" = s."column"
 
 
 def value_counts_sql(table: str, columns, types=None) -> str:
+    """SQL of the value counts of ``columns`` over ``table``."""
     return f"""SELECT "column", value, count(*) AS n FROM {_long_text(table, columns, types)} GROUP BY ALL"""
 
 
 def cardinality_sql(table: str, columns) -> str:
+    """SQL of the distinct-value counts of ``columns`` over ``table``."""
     return f"""
 WITH counts AS ({value_counts_sql(table, columns)})
 SELECT n."column", count(c.value) AS n_unique
@@ -136,6 +149,7 @@ FROM {_names(columns)} n LEFT JOIN counts c ON n."column" = c."column" GROUP BY
 
 
 def value_shares_sql(table: str, columns, types=None) -> str:
+    """SQL of the value shares of ``columns`` over ``table``."""
     return f"""
 WITH counts AS ({value_counts_sql(table, columns, types)})
 SELECT "column", value, round(100.0 * n / sum(n) OVER (PARTITION BY "column"), 1) AS share_pct FROM counts
@@ -143,6 +157,7 @@ SELECT "column", value, round(100.0 * n / sum(n) OVER (PARTITION BY "column"), 1
 
 
 def histogram_sql(table: str, columns) -> str:
+    """SQL of the six-bin histograms of ``columns`` over ``table``."""
     return f"""
 WITH long AS {_long_numeric(table, columns)},
 b AS (SELECT "column", min(value) AS mn, max(value) AS mx FROM long GROUP BY 1),

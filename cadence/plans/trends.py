@@ -37,24 +37,29 @@ def clean_trend_series(spark: SparkSession, tables_dir: str, processed: str | No
 
 
 def clean_trend_regions(spark: SparkSession, tables_dir: str, processed: str | None = None) -> DataFrame:
+    """Clean the regional extract into the processed zone; return it as written."""
     processed = processed or new_work_folder(spark, "trends") + "/processed/regions"
     write_text_csv(_cleaned_regions(spark, tables_dir), processed)
     return read_text_csv(spark, processed, REGIONAL_SCHEMA)
 
 
 def keyword_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean weekly interest per keyword over the cleaned series, two decimals."""
     return ops.keyword_means(_cleaned_series(spark, tables_dir))
 
 
 def trend_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interest of every keyword in every cleaned week, long form."""
     return ops.trend_evolution(_cleaned_series(spark, tables_dir))
 
 
 def top_regions_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five regions per keyword among the twenty leaders of the first keyword."""
     return ops.top_regions_cascade(_cleaned_regions(spark, tables_dir))
 
 
 def top_regions_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top five regions per keyword over all cleaned regions."""
     return ops.top_regions_per_keyword(_cleaned_regions(spark, tables_dir))
 
 

@@ -48,14 +48,17 @@ def write_star_schema(
 
 
 def read_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The three written dimension tables, by name."""
     return {name: spark.read.parquet(f"{root}/dim_{name}") for name in star.DIMENSIONS}
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The written fact with ``log_date`` as text (partition filters prune days)."""
     return spark.read.schema(FACT_DDL).parquet(f"{root}/fact_logs")
 
 
 def decoded_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The written fact joined back to readable text."""
     return star.decode_fact(read_fact(spark, root), read_dimensions(spark, root))
 
 
@@ -116,6 +119,7 @@ def build_dimensions(spark: SparkSession, tables_dir: str, root: str | None = No
 
 
 def encode_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log rows with action, device and region replaced by their ids."""
     activity = read_table(spark, tables_dir, "activity_log")
     values = star.dimension_values(activity)
     dims = {name: star.dimension_table(values, name) for name in star.DIMENSIONS}
@@ -123,6 +127,7 @@ def encode_fact_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_content_dimension(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Write the typed catalogue copy as the content dimension and read it back."""
     root = root or new_work_folder(spark, "star")
     catalog = read_table(spark, tables_dir, "content_catalog")
     star.content_dimension(catalog).write.mode("overwrite").parquet(f"{root}/dim_content")
@@ -130,6 +135,7 @@ def build_content_dimension(spark: SparkSession, tables_dir: str, root: str | No
 
 
 def session_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense ids 1..n for the distinct session tokens, in byte order."""
     return star.session_surrogate_keys(read_table(spark, tables_dir, "activity_log"))
 
 
@@ -180,6 +186,7 @@ def reland_day(
 
 
 def catalog_export_path(tables_dir: str) -> str:
+    """Where a table folder keeps its catalogue export."""
     return table_path(tables_dir, "content_catalog")
 
 

@@ -295,14 +295,15 @@ def profile(
     """Long ``(column, statistic, label, value)`` rows gathering the summaries above.
 
     All numeric statistics come from one materialised value histogram and all text
-    statistics from one value-count table, so the data is scanned once for each kind.
+    statistics from one materialised value-count table, so the data is read three times
+    in all: for the row count, the numeric histogram and the text counts.
     """
     none = F.lit(None)
-    shape = table_shape(df)
-    parts = [
-        _long_rows(shape, F.lit("*"), F.lit("rows"), none, F.col("n_rows")),
-        _long_rows(shape, F.lit("*"), F.lit("columns"), none, F.col("n_columns")),
-    ]
+    shape = table_shape(df).select(F.explode(F.array(
+        F.struct(F.lit("rows").alias("statistic"), F.col("n_rows").cast("double").alias("value")),
+        F.struct(F.lit("columns").alias("statistic"), F.col("n_columns").cast("double").alias("value")),
+    )).alias("s")).select("s.*")
+    parts = [_long_rows(shape, F.lit("*"), F.col("statistic"), none, F.col("value"))]
     numeric_all = list(dict.fromkeys([*numeric, *histogram_columns]))
     if numeric_all:
         hist = value_histogram(df, numeric_all).checkpoint(eager=True)
@@ -315,7 +316,7 @@ def profile(
             parts.append(_long_rows(binned, F.col("column"), F.lit("bin"), F.col("bin"), F.col("n")))
     text_all = list(dict.fromkeys([*text, *count_columns, *share_columns]))
     if text_all:
-        counts = value_counts(df, text_all)
+        counts = value_counts(df, text_all).checkpoint(eager=True)
         if text:
             distinct = counts.where(F.col("column").isin(list(text))).groupBy("column").agg(
                 F.count(F.lit(1)).alias("n_unique")

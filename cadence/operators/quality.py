@@ -27,9 +27,9 @@ def duplicate_event_rows(activity: DataFrame) -> DataFrame:
 def log_day_quality(activity: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per landed day: rows, repeats, late, early and timeless rows, missing keys, orphans.
 
-    Repeats come from one aggregation over whole rows; orphans from a second aggregation
-    per (day, content id) joined to the catalogue's distinct ids, so the join never sees
-    individual events.
+    One aggregation over whole rows feeds everything: the repeat and flag counts per day,
+    and a second aggregation per (day, content id) that is joined to the catalogue's
+    distinct ids, so the log is scanned once and the join never sees individual events.
     """
     event_day = F.date_format("event_timestamp", "yyyy-MM-dd")
     per_row = activity.groupBy(*_ACTIVITY_COLS).agg(F.count(F.lit(1)).alias("copies"))
@@ -48,7 +48,7 @@ def log_day_quality(activity: DataFrame, catalog: DataFrame) -> DataFrame:
         ).alias("n_missing_keys"),
     )
     known = catalog.select("content_id").where(F.col("content_id").isNotNull()).distinct()
-    per_content = activity.groupBy("log_date", "content_id").agg(F.count(F.lit(1)).alias("n"))
+    per_content = per_row.groupBy("log_date", "content_id").agg(F.sum("copies").alias("n"))
     unknown = (
         per_content.join(known.withColumn("_known", F.lit(True)), on="content_id", how="left")
         .groupBy("log_date")

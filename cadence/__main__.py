@@ -2,6 +2,7 @@
 
     python -m cadence list
     python -m cadence run activity_reports.top_categories /data/tables [--out /data/out/q1] [--show 20]
+        [--param lo=2025-03-10 --param hi=2025-05-18 --param k=10]
 
 A job is ``<module>.<function>`` from ``cadence.plans``; it reads ``<tables>/<name>.parquet``.
 With ``--out`` the result is written as Parquet, otherwise its first rows are printed.
@@ -31,6 +32,23 @@ def list_jobs() -> list[str]:
     return sorted(jobs)
 
 
+def parse_params(job, pairs: list[str]) -> dict:
+    """``NAME=VALUE`` pairs as keyword arguments of ``job``; integers and 'none' are typed."""
+    accepted = set(inspect.signature(job).parameters)
+    params = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        if name not in accepted:
+            raise SystemExit(f"{job.__name__} has no parameter {name!r}")
+        if value.lower() == "none":
+            params[name] = None
+        elif value.lstrip("-").isdigit():
+            params[name] = int(value)
+        else:
+            params[name] = value
+    return params
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="cadence")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -40,6 +58,8 @@ def main(argv=None) -> None:
     run.add_argument("tables_dir")
     run.add_argument("--out")
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                     help="job parameter, e.g. lo=2025-03-10, hi=2025-05-18, k=10 (k=none: all)")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(list_jobs()))
@@ -56,7 +76,7 @@ def main(argv=None) -> None:
         .getOrCreate()
     )
     job = getattr(importlib.import_module(f"cadence.plans.{module_name}"), function_name)
-    result = job(spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **parse_params(job, args.param))
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

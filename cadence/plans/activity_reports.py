@@ -24,10 +24,12 @@ def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "activity_log")
 
 
-def top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_categories(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI, k: int | None = 10
+) -> DataFrame:
     """Ten categories with the most plays; each play counts once per catalogue row of its id."""
     catalog = read_table(spark, tables_dir, "content_catalog")
-    return ops.top_categories(_activity(spark, tables_dir), catalog)
+    return ops.top_categories(_activity(spark, tables_dir), catalog, lo, hi, k)
 
 
 TOP_CATEGORIES_SQL = f"""
@@ -44,9 +46,11 @@ LIMIT 10
 """
 
 
-def top_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_contents(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI, k: int | None = 20
+) -> DataFrame:
     """Twenty most played content ids; ids missing from the catalogue still count."""
-    return ops.top_contents(_activity(spark, tables_dir))
+    return ops.top_contents(_activity(spark, tables_dir), lo, hi, k)
 
 
 TOP_CONTENTS_SQL = f"""
@@ -59,9 +63,11 @@ FROM counted ORDER BY play_count DESC, content_id ASC NULLS FIRST LIMIT 20
 """
 
 
-def session_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+def session_spans(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI
+) -> DataFrame:
     """Span in seconds and event count of every (session token, Monday week)."""
-    return ops.session_spans(_activity(spark, tables_dir))
+    return ops.session_spans(_activity(spark, tables_dir), lo, hi)
 
 
 SESSION_SPANS_SQL = f"""
@@ -73,9 +79,11 @@ GROUP BY 1, 2
 """
 
 
-def weekly_session_length(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_session_length(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI
+) -> DataFrame:
     """Mean session span per Monday week, over all actions."""
-    return ops.weekly_session_length(_activity(spark, tables_dir))
+    return ops.weekly_session_length(_activity(spark, tables_dir), lo, hi)
 
 
 WEEKLY_SESSION_LENGTH_SQL = f"""
@@ -88,14 +96,18 @@ SELECT week_start, avg(span_seconds) AS avg_session_length_seconds FROM spans GR
 """
 
 
-def monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_active_users(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI
+) -> DataFrame:
     """Distinct users per event month and region over a half-open day range."""
-    return ops.monthly_active_users(_activity(spark, tables_dir))
+    return ops.monthly_active_users(_activity(spark, tables_dir), lo, hi)
 
 
-def approx_monthly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_monthly_active_users(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI
+) -> DataFrame:
     """Estimated distinct users per month and region (HyperLogLog++, 1 % error)."""
-    return ops.monthly_active_users(_activity(spark, tables_dir), approximate=True)
+    return ops.monthly_active_users(_activity(spark, tables_dir), lo, hi, approximate=True)
 
 
 MONTHLY_ACTIVE_USERS_SQL = f"""
@@ -107,9 +119,11 @@ GROUP BY 1, 2
 """
 
 
-def peak_play_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_play_hours(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI, k: int | None = 10
+) -> DataFrame:
     """Ten busiest (event date, region, hour) buckets of plays."""
-    return ops.peak_play_hours(_activity(spark, tables_dir))
+    return ops.peak_play_hours(_activity(spark, tables_dir), lo, hi, k)
 
 
 PEAK_PLAY_HOURS_SQL = f"""
@@ -139,9 +153,11 @@ GROUP BY 1
 """
 
 
-def region_device_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+def region_device_plays(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI
+) -> DataFrame:
     """Plays per region and device pair."""
-    return ops.region_device_plays(_activity(spark, tables_dir))
+    return ops.region_device_plays(_activity(spark, tables_dir), lo, hi)
 
 
 REGION_DEVICE_PLAYS_SQL = f"""
@@ -150,9 +166,11 @@ WHERE {_KEPT_CLOSED} AND action = 'play' GROUP BY 1, 2
 """
 
 
-def action_counts_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+def action_counts_by_week(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI
+) -> DataFrame:
     """Events per Monday week and exact action text, so spelling variants show."""
-    return ops.action_counts_by_week(_activity(spark, tables_dir))
+    return ops.action_counts_by_week(_activity(spark, tables_dir), lo, hi)
 
 
 ACTION_COUNTS_BY_WEEK_SQL = f"""
@@ -162,9 +180,11 @@ FROM activity_log WHERE {_KEPT_CLOSED} GROUP BY 1, 2
 """
 
 
-def weekly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_retention(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI
+) -> DataFrame:
     """Active users per region and week, and how many come back the next week."""
-    return ops.weekly_retention(_activity(spark, tables_dir))
+    return ops.weekly_retention(_activity(spark, tables_dir), lo, hi)
 
 
 WEEKLY_RETENTION_SQL = f"""
@@ -180,9 +200,11 @@ GROUP BY a.region, a.week_start
 """
 
 
-def content_skip_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def content_skip_rate(
+    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI
+) -> DataFrame:
     """Plays per content id and how many are followed by a skip or forward in the same session."""
-    return ops.content_skip_rate(_activity(spark, tables_dir))
+    return ops.content_skip_rate(_activity(spark, tables_dir), lo, hi)
 
 
 CONTENT_SKIP_RATE_SQL = f"""

@@ -15,3 +15,25 @@ def test_lists_jobs():
 def test_list_command_prints(capsys):
     main(["list"])
     assert "trends.keyword_means" in capsys.readouterr().out
+
+
+def test_parameters_are_typed_and_checked():
+    import pytest
+
+    from cadence.__main__ import parse_params
+    from cadence.plans import activity_reports
+
+    got = parse_params(activity_reports.peak_play_hours, ["lo=2025-03-01", "k=none"])
+    assert got == {"lo": "2025-03-01", "k": None}
+    assert parse_params(activity_reports.top_contents, ["k=5"]) == {"k": 5}
+    with pytest.raises(SystemExit):
+        parse_params(activity_reports.daily_active_users, ["lo=2025-03-01"])
+
+
+def test_report_parameters_change_the_range(spark, sf001):
+    from cadence.plans import activity_reports
+
+    narrow = activity_reports.top_contents(spark, sf001, lo="2025-03-10", hi="2025-03-10", k=3)
+    assert narrow.count() <= 3
+    assert sum(r.play_count for r in narrow.collect()) <= sum(
+        r.play_count for r in activity_reports.top_contents(spark, sf001, k=3).collect())

@@ -60,9 +60,14 @@ def post_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.post_engagement(_posts(spark, tables_dir))
 
 
-def top_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 200 most upvoted posts, a post fetched twice counted once."""
-    return ops.top_posts(_posts(spark, tables_dir))
+def top_posts(
+    spark: SparkSession, tables_dir: str, communities: str | list[str] | None = None, k: int = 200
+) -> DataFrame:
+    """The k (200) most upvoted posts of the chosen communities (comma-separated text or a
+    list; all by default), a post fetched twice counted once."""
+    if isinstance(communities, str):
+        communities = [c for c in communities.split(",") if c]
+    return ops.top_posts(_posts(spark, tables_dir), communities, k)
 
 
 def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -70,34 +75,34 @@ def tokenize_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.tokenize_posts(_posts(spark, tables_dir))
 
 
-def top_body_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twenty most frequent body words, case kept."""
-    return ops.top_body_terms(_posts(spark, tables_dir))
+def top_body_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k (twenty) most frequent body words, case kept."""
+    return ops.top_body_terms(_posts(spark, tables_dir), k)
 
 
-def top_title_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twenty most frequent title words, case kept."""
-    return ops.top_title_terms(_posts(spark, tables_dir))
+def top_title_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k (twenty) most frequent title words, case kept."""
+    return ops.top_title_terms(_posts(spark, tables_dir), k)
 
 
-def top_body_terms_stripped(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Twenty most frequent body words after non-letters become spaces."""
-    return ops.top_body_terms_stripped(_posts(spark, tables_dir))
+def top_body_terms_stripped(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The k (twenty) most frequent body words after non-letters become spaces."""
+    return ops.top_body_terms_stripped(_posts(spark, tables_dir), k)
 
 
-def community_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ten most frequent body words of each community."""
-    return ops.community_top_terms(_posts(spark, tables_dir))
+def community_top_terms(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k (ten) most frequent body words of each community."""
+    return ops.community_top_terms(_posts(spark, tables_dir), k)
 
 
-def term_cloud_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Up to 150 word-cloud terms weighted by count over the largest count."""
-    return ops.term_cloud_weights(_posts(spark, tables_dir))
+def term_cloud_weights(spark: SparkSession, tables_dir: str, max_words: int = 150) -> DataFrame:
+    """Up to ``max_words`` (150) word-cloud terms weighted by count over the largest count."""
+    return ops.term_cloud_weights(_posts(spark, tables_dir), max_words)
 
 
-def approx_top_body_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated twenty most frequent body words from bounded summaries."""
-    return ops.approx_top_body_terms(_posts(spark, tables_dir))
+def approx_top_body_terms(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Estimated k (twenty) most frequent body words from bounded summaries."""
+    return ops.approx_top_body_terms(_posts(spark, tables_dir), k)
 
 
 def _lit(text: str) -> str:

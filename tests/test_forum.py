@@ -77,3 +77,11 @@ def test_approx_top_terms_within_bounds(spark, sf001):
     for term, n in counts.items():
         if n > c20 + 2 * error:
             assert term in reported
+
+
+def test_job_parameters(spark, sf001):
+    some = forum.top_posts(spark, sf001, communities="nonexistent,also_missing", k=5)
+    assert some.count() == 0
+    assert forum.top_body_terms(spark, sf001, k=3).count() == 3
+    ranks = [r["rank"] for r in forum.community_top_terms(spark, sf001, k=2).collect()]
+    assert set(ranks) <= {1, 2}

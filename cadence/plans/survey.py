@@ -64,9 +64,9 @@ def value_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.value_shares(df, share_columns(df))
 
 
-def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Six equal-width bins of the four charted numeric answers."""
-    return ops.histogram(survey(spark, tables_dir), HISTOGRAM_COLUMNS)
+def histogram(spark: SparkSession, tables_dir: str, bins: int = 6) -> DataFrame:
+    """``bins`` (six) equal-width bins of the four charted numeric answers."""
+    return ops.histogram(survey(spark, tables_dir), HISTOGRAM_COLUMNS, bins)
 
 
 def profile_table(spark: SparkSession, tables_dir: str) -> DataFrame:

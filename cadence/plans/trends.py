@@ -53,14 +53,17 @@ def trend_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.trend_evolution(_cleaned_series(spark, tables_dir))
 
 
-def top_regions_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top five regions per keyword among the twenty leaders of the first keyword."""
-    return ops.top_regions_cascade(_cleaned_regions(spark, tables_dir))
+def top_regions_cascade(
+    spark: SparkSession, tables_dir: str, survivors: int = 20, k: int = 5
+) -> DataFrame:
+    """Top k (five) regions per keyword among the ``survivors`` (twenty) leaders of the
+    first keyword."""
+    return ops.top_regions_cascade(_cleaned_regions(spark, tables_dir), survivors=survivors, k=k)
 
 
-def top_regions_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top five regions per keyword over all cleaned regions."""
-    return ops.top_regions_per_keyword(_cleaned_regions(spark, tables_dir))
+def top_regions_per_keyword(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Top k (five) regions per keyword over all cleaned regions."""
+    return ops.top_regions_per_keyword(_cleaned_regions(spark, tables_dir), k=k)
 
 
 def read_trend_extract(spark: SparkSession, path: str) -> DataFrame:

@@ -98,3 +98,8 @@ def test_histogram_counts_add_up(spark, sf001):
               .groupBy("column").agg(F.sum("n").alias("total")).collect()}
     for column in survey.HISTOGRAM_COLUMNS:
         assert totals[column] == df.where(F.col(column).isNotNull()).count()
+
+
+def test_histogram_bin_parameter(spark, sf001):
+    rows = survey.histogram(spark, sf001, bins=4).collect()
+    assert {r.bin for r in rows} == {1, 2, 3, 4}

@@ -60,3 +60,10 @@ def test_cleaning_matches_pandas(spark, sf001):
     regional = regional.loc[~(regional[KEYWORDS] == 0).all(axis=1)]
     assert sorted(r.week for r in trends.clean_trend_series(spark, sf001).collect()) == sorted(weekly["week"])
     assert sorted(r.geo_name for r in trends.clean_trend_regions(spark, sf001).collect()) == sorted(regional["geo_name"])
+
+
+def test_ranking_parameters(spark, sf001):
+    ranks = {r["rank"] for r in trends.top_regions_per_keyword(spark, sf001, k=2).collect()}
+    assert ranks <= {1, 2}
+    few = trends.top_regions_cascade(spark, sf001, survivors=3, k=5).collect()
+    assert len({r.geo_name for r in few}) <= 3

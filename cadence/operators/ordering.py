@@ -9,6 +9,10 @@ checkpoint (so the partition boundaries cannot change between the two uses below
 partition's row count becomes an offset, and every row's number is its partition offset plus
 its position inside the partition. Only the per-partition counts - one row per partition and
 group - are combined in a single place, and they are broadcast back.
+
+``running_totals`` applies the same scheme to weighted prefix sums (exact quantiles over a
+value histogram), and ``with_next_in_group`` uses the numbering to find each row's
+successor within its group by an equi-join instead of a per-group window.
 """
 
 from __future__ import annotations

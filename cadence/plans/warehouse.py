@@ -13,6 +13,8 @@ so a rerun - or a rerun after a failure part way - leaves the same five tables.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -158,7 +160,7 @@ def warehouse_run(
     landed_root = f"{root}/landed/activity"
     missing = landing.land_days(spark, raw_root, landed_root, start, n_days)
     snapshot = landing.land_catalog_snapshot(spark, catalog_export, f"{root}/landed/catalog")
-    table = table or f"raw_logs_{abs(hash(root)) % 10**10}"
+    table = table or "raw_logs_" + hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
     raw_logs.register_day_partitions(spark, table, f"{root}/raw_table", raw_root, days)
     landed = landing.read_landed(spark, landed_root)
     fact = write_star_schema(spark, landed, snapshot, days, f"{root}/star")

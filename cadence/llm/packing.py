@@ -88,16 +88,22 @@ def best_configuration(prices: np.ndarray) -> list[int]:
     return sorted(found, reverse=True)
 
 
-def fractional_plan(counts: np.ndarray, rounds: int = PRICE_ROUNDS, rate: float = 1.0) -> dict[tuple[int, ...], float]:
-    """How often to use which configuration so that ``counts[length]`` pieces are covered."""
+def fractional_plan(
+    counts: np.ndarray, rounds: int = PRICE_ROUNDS, rate: float = 1.0, step: float = 0.3,
+) -> dict[tuple[int, ...], float]:
+    """How often to use which configuration so that ``counts[length]`` pieces are covered.
+
+    Long pieces are dear at first, by the square of their length: few others go with them. Each
+    round covers up to the part ``step`` of the scarcest length in its configuration.
+    """
     most = len(counts) - 1
     covered, uses = np.zeros(most + 1), {}
     there = counts > 0
     for _ in range(rounds if there.any() else 0):
-        prices = np.where(there, np.exp(-rate * (covered - covered[there].min())) * np.arange(most + 1), -np.inf)
+        prices = np.where(there, np.exp(-rate * (covered - covered[there].min())) * np.arange(most + 1.0) ** 2, -np.inf)
         found = best_configuration(prices)
         lengths, each = np.unique(found, return_counts=True)
-        times = float((counts[lengths] / each).min())
+        times = step * float((counts[lengths] / each).min())
         covered[lengths] += each * times / counts[lengths]
         uses[tuple(found)] = uses.get(tuple(found), 0.0) + times
     share = np.average(covered, weights=counts * np.arange(most + 1)) if there.any() else 1

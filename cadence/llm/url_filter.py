@@ -90,7 +90,7 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
         branch, above = ["host", *_LEVELS[:k]], ["host", *_LEVELS[: k - 1]]
         own = templates.groupBy(*branch).agg(F.sum("labelled").alias("own_labelled"), F.sum("bad").alias("own_bad"))
         every = own.groupBy(*above).agg(F.sum("own_labelled").alias("all_labelled"), F.sum("own_bad").alias("all_bad"))
-        share = F.col("all_bad") / F.col("all_labelled")
+        share = F.coalesce(F.try_divide("all_bad", "all_labelled"), F.lit(0.0))
         off = F.abs(F.col("own_bad") - F.col("own_labelled") * share)
         apart = off > APART * F.sqrt(F.greatest(F.col("own_labelled") * share * (1 - share), F.lit(1.0)))
         compared = settle(own.join(every, above).select(

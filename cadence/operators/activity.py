@@ -10,7 +10,7 @@ session holding a large share of all rows - never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.dates import event_date, month_text, seconds_between, week_start
@@ -196,54 +196,76 @@ def action_counts_by_week(
     )
 
 
-def weekly_retention(
-    activity: DataFrame, lo: str = DEFAULT_FIRST_DAY, hi: str = DEFAULT_LAST_DAY
-) -> DataFrame:
+def weekly_retention(activity: DataFrame, lo: str | None = None, hi: str | None = None) -> DataFrame:
     """Per region and Monday week: active users, and how many of them are active in the same
     region the following week.
 
+    All events with a region, a user and a time count. ``lo`` and ``hi`` limit the weeks that
+    are reported, by their Mondays, not the events. Retention is null for weeks that no week
+    of the log follows.
+
     Activity is reduced to distinct (region, week, user) first; the following week is then
     an equi-join on (region, user, week + 7 days), which matches each row at most once, so
     a heavy user adds one row per week and region however many events they have.
     """
-    active = (
-        days_closed(star_rows(activity), lo, hi)
-        .where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull())
-        .select("region", week_start("event_timestamp").alias("week_start"), "user_id")
-        .distinct()
-    )
-    following = active.select(
-        "region", "user_id", F.date_sub("week_start", 7).alias("week_start"), F.lit(1).alias("_back")
-    )
-    joined = active.join(following, on=["region", "user_id", "week_start"], how="left")
-    return joined.groupBy("region", "week_start").agg(
-        F.count(F.lit(1)).alias("active_users"),
-        F.count("_back").alias("retained_users"),
-    ).withColumn("retention", F.col("retained_users") / F.col("active_users"))
+    active = activity.where(
+        F.col("region").isNotNull() & F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()
+    ).select("region", week_start("event_timestamp").alias("week_start"), "user_id").distinct()
+    before = F.date_sub("week_start", 7).alias("week_start")
+    following = active.select("region", "user_id", before, F.lit(1).alias("_back"))
+    followed = active.select(before).distinct().withColumn("_followed", F.lit(True))
+    reported = active
+    if lo is not None:
+        reported = reported.where(F.col("week_start") >= F.lit(lo).cast("date"))
+    if hi is not None:
+        reported = reported.where(F.col("week_start") <= F.lit(hi).cast("date"))
+    counts = reported.join(following, on=["region", "user_id", "week_start"], how="left").groupBy(
+        "region", "week_start").agg(F.count(F.lit(1)).alias("active_users"), F.count("_back").alias("_retained"))
+    retained = F.when(F.col("_followed"), F.col("_retained"))
+    return counts.join(followed, on="week_start", how="left").select(
+        "region", "week_start", "active_users", retained.alias("retained_users"),
+        (retained / F.col("active_users")).alias("retention"))
 
 
 SKIP_ACTIONS = ("skip", "forward")
+SKIP = "skip"
 
 
-def content_skip_rate(
-    activity: DataFrame, lo: str = DEFAULT_FIRST_DAY, hi: str = DEFAULT_LAST_DAY
-) -> DataFrame:
+def content_skip_rate(activity: DataFrame) -> DataFrame:
     """Per content id: plays, plays whose next event in the same session is a skip or a
     forward (exact text), and that share.
 
-    Events are ordered within a session by time (ties by the remaining columns); rows
-    without a session token or a time have no place in a sequence and are left out.
+    All events with a session and a time are put in order, by time and then the remaining
+    columns; an event that was delivered more than once counts once. The next event is looked
+    up within the hour, and only an hour's last event needs the first of the session's next
+    hour, from a table of one row per session and hour.
     """
-    from cadence.operators.ordering import with_next_in_group
-
-    rows = days_closed(star_rows(activity), lo, hi).where(
-        F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()
-    ).select("session_id", "event_timestamp", "action", "content_id", "user_id", "device", "region", "log_date")
-    order = ["event_timestamp", "action", "content_id", "user_id", "device", "region", "log_date"]
-    sequenced = with_next_in_group(rows, "session_id", order, ["action"])
-    played = sequenced.where(F.col("action") == PLAY)
-    skipped = F.col("next_action").isin(*SKIP_ACTIONS)
-    return played.groupBy("content_id").agg(
+    order = ["event_timestamp", "action", "content_id", "user_id", "device", "region"]
+    events = activity.where(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()).select(
+        "session_id", F.date_trunc("hour", "event_timestamp").alias("_hour"), *order).distinct()
+    firsts = events.groupBy("session_id", "_hour").agg(F.min(F.struct(*order)).alias("_first"))
+    later = firsts.select("session_id", "_hour", F.lead(F.struct("_first.action")).over(
+        Window.partitionBy("session_id").orderBy("_hour")).alias("_later"))
+    within = Window.partitionBy("session_id", "_hour").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    played = events.withColumn("_next", F.lead(F.struct("action")).over(within)).where(F.col("action") == PLAY)
+    following = F.coalesce("_next", "_later")["action"]
+    return played.join(later, ["session_id", "_hour"], "left").groupBy("content_id").agg(
         F.count(F.lit(1)).alias("plays"),
-        F.count(F.when(skipped, F.lit(1))).alias("skipped_plays"),
+        F.count(F.when(following.isin(*SKIP_ACTIONS), F.lit(1))).alias("skipped_plays"),
     ).withColumn("skip_rate", F.col("skipped_plays") / F.col("plays"))
+
+
+def session_path_lengths(activity: DataFrame) -> DataFrame:
+    """Per session: different contents played before its first skip, or at all without one.
+
+    Every session is reduced to the first play of each content and the first skip before the
+    two are compared, so a very long session is no more than its distinct contents.
+    """
+    played = F.when(F.col("action") == PLAY, F.col("content_id"))
+    firsts = activity.where(F.col("session_id").isNotNull() & F.col("event_timestamp").isNotNull()).groupBy(
+        "session_id", played.alias("_content")).agg(
+        F.min("event_timestamp").alias("_first"), F.min(F.when(F.col("action") == SKIP, F.col("event_timestamp"))).alias("_skip"))
+    skips = firsts.groupBy("session_id").agg(F.min("_skip").alias("_first_skip"))
+    before = F.col("_first_skip").isNull() | (F.col("_first") < F.col("_first_skip"))
+    return firsts.drop("_skip").join(skips, "session_id").groupBy("session_id").agg(
+        F.count(F.when(F.col("_content").isNotNull() & before, F.lit(1))).alias("n_contents"))

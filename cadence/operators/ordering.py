@@ -11,8 +11,7 @@ its position inside the partition. Only the per-partition counts - one row per p
 group - are combined in a single place, and they are broadcast back.
 
 ``running_totals`` applies the same scheme to weighted prefix sums (exact quantiles over a
-value histogram), and ``with_next_in_group`` uses the numbering to find each row's
-successor within its group by an equi-join instead of a per-group window.
+value histogram).
 """
 
 from __future__ import annotations
@@ -128,30 +127,3 @@ def running_totals(
         .withColumn("_before", through - F.col(weight))
         .drop("_part", "_local", "_offset")
     )
-
-
-def with_next_in_group(
-    df: DataFrame, group: str, order: Sequence[str], carry: Sequence[str], prefix: str = "next_"
-) -> DataFrame:
-    """Add, for each row, the ``carry`` columns of the following row of the same ``group``
-    in ``order`` (null for a group's last row).
-
-    A per-group window would send a whole group to one task, which a hot group - one
-    session holding a large share of all rows - turns into a straggler. Here every row
-    gets its global sequence number from ``number_rows`` and the following row is found by
-    an equi-join on ``sequence + 1``: unique keys, evenly spread, whatever the group sizes.
-    ``order`` should make the order total up to identical rows.
-    """
-    keys = [F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
-    numbered = number_rows(df, keys, name="_seq")
-    following = numbered.select(
-        (F.col("_seq") - 1).alias("_seq"),
-        F.col(group).alias("_next_group"),
-        *[F.col(c).alias(f"{prefix}{c}") for c in carry],
-    )
-    joined = numbered.join(following, on="_seq", how="left")
-    same = F.col("_next_group").eqNullSafe(F.col(group))
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        *[F.when(same, F.col(f"{prefix}{c}")).alias(f"{prefix}{c}") for c in carry],
-    )

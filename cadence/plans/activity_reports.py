@@ -181,44 +181,58 @@ FROM activity_log WHERE {_KEPT_CLOSED} GROUP BY 1, 2
 
 
 def weekly_retention(
-    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI
+    spark: SparkSession, tables_dir: str, lo: str | None = None, hi: str | None = None
 ) -> DataFrame:
     """Active users per region and week, and how many come back the next week."""
     return ops.weekly_retention(_activity(spark, tables_dir), lo, hi)
 
 
-WEEKLY_RETENTION_SQL = f"""
+WEEKLY_RETENTION_SQL = """
 WITH active AS (
     SELECT DISTINCT region, CAST(date_trunc('week', CAST(event_timestamp AS DATE)) AS DATE) AS week_start, user_id
     FROM activity_log
-    WHERE {_KEPT_CLOSED} AND user_id IS NOT NULL AND event_timestamp IS NOT NULL)
-SELECT a.region, a.week_start, count(*) AS active_users, count(b.user_id) AS retained_users,
-       count(b.user_id) / count(*) AS retention
-FROM active a LEFT JOIN active b
-  ON a.region = b.region AND a.user_id = b.user_id AND b.week_start = a.week_start + INTERVAL 7 DAY
-GROUP BY a.region, a.week_start
+    WHERE region IS NOT NULL AND user_id IS NOT NULL AND event_timestamp IS NOT NULL),
+counted AS (
+    SELECT a.region, a.week_start, count(*) AS active_users,
+           CASE WHEN a.week_start + INTERVAL 7 DAY IN (SELECT week_start FROM active) THEN count(b.user_id) END AS retained_users
+    FROM active a LEFT JOIN active b
+      ON a.region = b.region AND a.user_id = b.user_id AND b.week_start = a.week_start + INTERVAL 7 DAY
+    GROUP BY a.region, a.week_start)
+SELECT *, retained_users / active_users AS retention FROM counted
 """
 
 
-def content_skip_rate(
-    spark: SparkSession, tables_dir: str, lo: str = LO, hi: str = HI
-) -> DataFrame:
+def content_skip_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays per content id and how many are followed by a skip or forward in the same session."""
-    return ops.content_skip_rate(_activity(spark, tables_dir), lo, hi)
+    return ops.content_skip_rate(_activity(spark, tables_dir))
 
 
-CONTENT_SKIP_RATE_SQL = f"""
-WITH seq AS (
+CONTENT_SKIP_RATE_SQL = """
+WITH events AS (
+    SELECT DISTINCT session_id, event_timestamp, action, content_id, user_id, device, region
+    FROM activity_log WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL),
+seq AS (
     SELECT content_id, action,
            lead(action) OVER (PARTITION BY session_id
-                              ORDER BY event_timestamp ASC NULLS FIRST, action ASC NULLS FIRST,
-                                       content_id ASC NULLS FIRST, user_id ASC NULLS FIRST,
-                                       device ASC NULLS FIRST, region ASC NULLS FIRST,
-                                       log_date ASC NULLS FIRST) AS next_action
-    FROM activity_log
-    WHERE {_KEPT_CLOSED} AND session_id IS NOT NULL AND event_timestamp IS NOT NULL)
+                              ORDER BY event_timestamp, action ASC NULLS FIRST, content_id ASC NULLS FIRST,
+                                       user_id ASC NULLS FIRST, device ASC NULLS FIRST, region ASC NULLS FIRST) AS next_action
+    FROM events)
 SELECT content_id, count(*) AS plays,
        count(*) FILTER (WHERE next_action IN ('skip', 'forward')) AS skipped_plays,
        count(*) FILTER (WHERE next_action IN ('skip', 'forward')) / count(*) AS skip_rate
 FROM seq WHERE action = 'play' GROUP BY content_id
 """
+
+
+def session_path_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listening depth: different contents that each session plays before its first skip."""
+    return ops.session_path_lengths(_activity(spark, tables_dir))
+
+
+SESSION_PATH_LENGTHS_SQL = """
+WITH events AS (SELECT * FROM activity_log WHERE session_id IS NOT NULL AND event_timestamp IS NOT NULL),
+skips AS (SELECT session_id, min(event_timestamp) AS first_skip FROM events WHERE action = 'skip' GROUP BY session_id)
+SELECT session_id, count(DISTINCT content_id) FILTER (
+           WHERE action = 'play' AND (first_skip IS NULL OR event_timestamp < first_skip)) AS n_contents
+FROM events LEFT JOIN skips USING (session_id) GROUP BY session_id
+"""

@@ -81,3 +81,49 @@ def test_dimensions_number_null_first_and_bytes(spark):
         ("device", 1): None, ("device", 2): "tv",
         ("region", 1): "EU", ("region", 2): "US",
     }
+
+
+def test_retention_reads_the_whole_log(spark):
+    # Made-up events: users 1 and 2 in two weeks, one of them without a device; then a week's gap.
+    log = _log(spark, [
+        (1, 1, "play", ts("2025-03-03 09:00:00"), "tv", "EU", "s1", "2025-03-03"),
+        (2, 1, "play", ts("2025-03-04 09:00:00"), "tv", "EU", "s2", "2025-03-04"),
+        (1, 1, None, ts("2025-03-10 09:00:00"), None, "EU", "s3", "2025-03-14"),
+        (2, 1, "play", ts("2025-03-10 09:00:00"), "tv", "US", "s4", "2025-03-10"),
+        (1, 1, "play", ts("2025-03-24 09:00:00"), "tv", "EU", "s5", "2025-03-24"),
+        (1, 1, "play", ts("2025-03-24 09:00:00"), "tv", None, "s5", "2025-03-24"),
+    ])
+    rows = {(r.region, str(r.week_start)): (r.active_users, r.retained_users, r.retention) for r in activity.weekly_retention(log).collect()}
+    assert rows == {
+        ("EU", "2025-03-03"): (2, 1, 0.5), ("EU", "2025-03-10"): (1, None, None),
+        ("US", "2025-03-10"): (1, None, None), ("EU", "2025-03-24"): (1, None, None)}
+    first = activity.weekly_retention(log, hi="2025-03-09").collect()
+    assert [tuple(r)[2:] for r in first] == [(2, 1, 0.5)]
+
+
+def test_skips_are_found_across_hours_and_without_a_device(spark):
+    # Made-up sessions: the second play of s1 came in twice, its skip has no device.
+    log = _log(spark, [
+        (1, 1, "play", ts("2025-03-03 09:00:00"), "tv", "EU", "s1", "2025-03-03"),
+        (1, 2, "play", ts("2025-03-03 09:10:00"), "tv", "EU", "s1", "2025-03-03"),
+        (1, 2, "play", ts("2025-03-03 09:10:00"), "tv", "EU", "s1", "2025-03-04"),
+        (1, 2, "skip", ts("2025-03-03 12:00:00"), None, "EU", "s1", "2025-03-03"),
+        (1, 2, "play", ts("2025-03-03 12:05:00"), "tv", "EU", "s1", "2025-03-03"),
+        (1, 1, "forward", ts("2025-03-03 12:06:00"), "tv", "EU", "s2", "2025-03-03"),
+    ])
+    rows = {r.content_id: (r.plays, r.skipped_plays, r.skip_rate) for r in activity.content_skip_rate(log).collect()}
+    assert rows == {1: (1, 0, 0.0), 2: (2, 1, 0.5)}
+
+
+def test_path_lengths_stop_at_the_first_skip(spark):
+    # Made-up sessions: A, B, A, skip, C; a skip at once; no skip; no play.
+    def event(session, minute, action, content):
+        return (1, content, action, ts(f"2025-03-03 09:{minute:02}:00"), None, None, session, "2025-03-03")
+
+    log = _log(spark, [
+        event("s1", 1, "play", 1), event("s1", 2, "play", 2), event("s1", 3, "play", 1), event("s1", 4, "skip", 2), event("s1", 5, "play", 3),
+        event("s2", 1, "play", 1), event("s2", 1, "skip", 1), event("s2", 9, "skip", 1),
+        event("s3", 1, "play", 1), event("s3", 2, "play", None), event("s3", 3, "Play", 7), event("s3", 3, "forward", 1),
+        event("s4", 1, "pause", 1), event(None, 1, "play", 1)])
+    rows = dict(map(tuple, activity.session_path_lengths(log).collect()))
+    assert rows == {"s1": 2, "s2": 0, "s3": 1, "s4": 0}

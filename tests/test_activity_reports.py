@@ -19,6 +19,7 @@ CASES = [
     (plans.action_counts_by_week, plans.ACTION_COUNTS_BY_WEEK_SQL),
     (plans.weekly_retention, plans.WEEKLY_RETENTION_SQL),
     (plans.content_skip_rate, plans.CONTENT_SKIP_RATE_SQL),
+    (plans.session_path_lengths, plans.SESSION_PATH_LENGTHS_SQL),
 ]
 
 

@@ -91,18 +91,3 @@ def test_numbering_and_ranking_empty_inputs(spark):
     assert number_rows(empty, [F.col("k").asc()], name="n").count() == 0
     assert top_k(empty, [F.col("k").asc()], None).count() == 0
     assert top_k(empty, [F.col("k").asc()], 0).count() == 0
-
-
-def test_next_in_group_matches_brute_force(spark):
-    from cadence.operators.ordering import with_next_in_group
-
-    # One hot group holding most rows, several small ones, ties broken by the second key.
-    rows = [("hot", i // 2, f"a{i % 3}") for i in range(900)]
-    rows += [(f"g{j}", i, "x") for j in range(20) for i in range(3)] + [(None, 1, "n"), (None, 2, "m")]
-    df = spark.createDataFrame(rows, "g string, t int, v string")
-    got = {(r.g, r.t, r.v): r.next_v for r in with_next_in_group(df, "g", ["t", "v"], ["v"]).collect()}
-    ordered = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or ""), r[1], r[2]))
-    expected = {}
-    for here, after in zip(ordered, ordered[1:] + [None]):
-        expected[here] = after[2] if after is not None and after[0] == here[0] else None
-    assert got == expected

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pathlib
+
 import pytest
 from support import assert_same
 
@@ -63,3 +65,31 @@ def test_run_activity_reports_writes_each(spark, sf001, scratch_dir):
         written = read_text_csv(spark, path, df.schema)
         assert n_rows == df.count()
         assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_landing_a_day_again_without_rows_empties_it(spark, scratch_dir):
+    """Made-up day files; the second file of a day has a header and nothing else."""
+    from cadence.sources import landing
+
+    def day_file(day, rows):
+        folder = pathlib.Path(scratch_dir, "raw", day)
+        folder.mkdir(parents=True, exist_ok=True)
+        head = "user_id,content_id,action,timestamp,device,region,session_id"
+        (folder / "log.csv").write_text("\n".join([head, *rows]) + "\n")
+
+    days = ("2025-03-03", "2025-03-04", "2025-03-05")
+    for day in days:
+        day_file(day, [f"1,2,play,{day} 10:00:00,tv,EU,s1"])
+    raw, landed = f"{scratch_dir}/raw", f"{scratch_dir}/landed"
+
+    def left():
+        return sorted(r.log_date for r in landing.read_landed(spark, landed).collect())
+
+    landing.land_days(spark, raw, landed, days[0], 3)
+    assert left() == list(days)
+    day_file(days[1], [])
+    assert landing.land_day(spark, raw, landed, days[1]).count() == 0
+    assert left() == [days[0], days[2]]
+    day_file(days[0], [])
+    landing.land_days(spark, raw, landed, days[0], 2)
+    assert left() == [days[2]]

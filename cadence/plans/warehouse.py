@@ -43,6 +43,7 @@ def write_star_schema(
     (
         fact.hint("rebalance", "log_date")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("log_date")
         .parquet(f"{root}/fact_logs")
     )

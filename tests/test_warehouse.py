@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from support import assert_same
 
 from cadence.plans import data_checks, warehouse
+from cadence.tables import ACTIVITY_SCHEMA, CATALOG_SCHEMA
 
 CASES = [
     (warehouse.build_dimensions, warehouse.BUILD_DIMENSIONS_SQL),
@@ -46,22 +49,39 @@ def test_star_schema_rerun_is_idempotent(spark, sf001, scratch_dir):
     assert first == second
 
 
-def test_sql_reports_over_star_views(spark, sf001, scratch_dir):
-    from cadence.operators import activity
-    from cadence.tables import read_table
-
-    warehouse.build_star_schema(spark, sf001, root=scratch_dir)
-    warehouse.register_star_views(spark, scratch_dir, prefix="t_")
-    by_sql = spark.sql("""
-        SELECT c.category, COUNT(*) AS play_count
-        FROM t_fact_logs f
-        JOIN t_dim_action a ON f.action_id = a.action_id
-        JOIN t_dim_content c ON f.content_id = c.content_id
-        WHERE a.action = 'play' AND f.log_date BETWEEN '2025-03-10' AND '2025-05-18'
-        GROUP BY c.category
-        ORDER BY play_count DESC, category ASC NULLS FIRST
-        LIMIT 10""")
-    direct = activity.top_categories(
-        read_table(spark, sf001, "activity_log"), read_table(spark, sf001, "content_catalog")
-    )
-    assert [tuple(r) for r in by_sql.collect()] == [(r.category, r.play_count) for r in direct.orderBy("rank").collect()]
+# Made-up events and catalogue rows for the tests below.
+EVENTS = [
+    (1, 10, "play", dt.datetime(2025, 3, 3, 8), "tv", "EU", "s1", "2025-03-03"),
+    (1, 10, "skip", dt.datetime(2025, 3, 3, 9), "tv", "EU", "s1", "2025-03-03"),
+    (2, 11, "play", dt.datetime(2025, 3, 4, 8), "mobile", "US", "s2", "2025-03-04"),
+    (3, 11, "play", dt.datetime(2025, 3, 4, 9), None, "US", "s3", "2025-03-04"),
+]
+CATALOG = [(10, "a", "jazz", 200, "x"), (11, "b", "news", 100, "y")]
+
+
+def _write_made_up_schema(spark, root, days):
+    return warehouse.write_star_schema(
+        spark, spark.createDataFrame(EVENTS, ACTIVITY_SCHEMA), spark.createDataFrame(CATALOG, CATALOG_SCHEMA), days, root)
+
+
+def test_written_schema_answers_sql(spark, scratch_dir):
+    """Which devices were used in which region, and for how many seconds of content?"""
+    _write_made_up_schema(spark, scratch_dir, ["2025-03-03", "2025-03-04"])
+    warehouse.register_star_views(spark, scratch_dir, prefix="made_")
+    rows = spark.sql("""
+        SELECT region, device, sum(length) AS seconds
+        FROM made_fact_logs
+        JOIN made_dim_region USING (region_id) JOIN made_dim_device USING (device_id) JOIN made_dim_content USING (content_id)
+        GROUP BY ALL""").collect()
+    assert sorted(map(tuple, rows)) == [("EU", "tv", 400), ("US", "mobile", 100)]
+
+
+def test_building_fewer_days_leaves_no_old_ones(spark, scratch_dir):
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        assert _write_made_up_schema(spark, scratch_dir, ["2025-03-03", "2025-03-04"]).count() == 3
+        rows = _write_made_up_schema(spark, scratch_dir, ["2025-03-04"]).collect()
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    assert [r.log_date for r in rows] == ["2025-03-04"]

@@ -37,7 +37,7 @@ def epoch_seconds_to_utc_text(seconds: Column | str) -> Column:
     """
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     whole = F.floor(F.col(seconds) if isinstance(seconds, str) else seconds)
-    return F.date_format(F.timestamp_add("SECOND", whole, epoch), "yyyy-MM-dd HH:mm:ss")
+    return F.timestamp_add("SECOND", whole, epoch).cast("string")
 
 
 def day_text_status(text: Column | str) -> Column:

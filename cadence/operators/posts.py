@@ -183,41 +183,18 @@ def term_cloud_weights(posts: DataFrame, max_words: int = 150, stop_words=DEFAUL
     return ranked.select("rank", "term", "n", weight.cast("double").alias("weight"))
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-items summary: at most ``capacity`` terms, each count
-    under-estimated by at most (partition tokens) / (capacity + 1)."""
-
-    def summarise(batches):
-        import pandas as pd
-
-        totals = None
-        for batch in batches:
-            counts = batch["tokens"].explode().dropna().value_counts()
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-        if totals is None or totals.empty:
-            yield pd.DataFrame({"term": pd.Series([], dtype=object), "n": pd.Series([], dtype="int64")})
-            return
-        if len(totals) > capacity:
-            cut = totals.nlargest(capacity + 1).iloc[-1]
-            totals = totals[totals > cut] - cut
-        yield pd.DataFrame({"term": totals.index.astype(object), "n": totals.values.astype("int64")})
-
-    return summarise
-
-
 def approx_top_body_terms(
-    posts: DataFrame, k: int = 20, capacity: int = 4000, stop_words=DEFAULT_STOP_WORDS
+    posts: DataFrame, k: int = 20, tracked: int = 10_000, stop_words=DEFAULT_STOP_WORDS
 ) -> DataFrame:
-    """Estimated top body terms from mergeable frequent-item summaries.
+    """Estimated top body terms from a sketch of frequent items.
 
-    Each partition keeps at most ``capacity`` counters, so the shuffle carries a fixed
-    amount per task whatever the vocabulary; estimates are low by at most
-    total_tokens / (capacity + 1).
+    Every task keeps at most ``tracked`` counters, so the shuffle carries a fixed amount
+    whatever the vocabulary. With 10,000 an estimate is off by under 0.03 % of all words.
     """
-    tokens = posts.select(tokenize("post_text", list(stop_words)).alias("tokens"))
-    summaries = tokens.mapInPandas(_misra_gries(capacity), "term string, n long")
-    merged = summaries.groupBy("term").agg(F.sum("n").alias("n"))
-    return top_k(merged, [F.col("n").desc(), F.col("term").asc()], k).select("rank", "term", "n")
+    words = posts.select(F.explode(tokenize("post_text", list(stop_words))).alias("term"))
+    found = words.agg(F.expr(f"approx_top_k(term, {int(k)}, {int(tracked)})").alias("found")).select(F.inline("found"))
+    terms = found.where(F.col("item").isNotNull()).select(F.col("item").alias("term"), F.col("count").alias("n"))
+    return top_k(terms, [F.col("n").desc(), F.col("term").asc()], k).select("rank", "term", "n")
 
 
 def community_posting_hours(raw: DataFrame) -> DataFrame:

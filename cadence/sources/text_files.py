@@ -1,8 +1,8 @@
 """Headed UTF-8 CSV zones for free text and extracts, and the per-event-date log export.
 
 Free text may hold commas, quotes, newlines and outer spaces: values are quoted with
-doubled quotes, white space is never trimmed, multi-line records are read back whole, and
-null is written as ``\\N`` so that an empty string stays distinct from null.
+doubled quotes, white space is never trimmed and multi-line records are read back whole.
+Null is an empty field and an empty string a pair of quotes, so every text stays what it is.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ TEXT_CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -27,14 +26,19 @@ TEXT_CSV_OPTIONS = {
 EXTRACT_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
+# What readers put for an empty field before they make it null; no text file can hold it.
+_EMPTY_FIELD = "\x00\x00empty field\x00\x00"
+
+
 def write_text_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed UTF-8 CSV, replacing the folder."""
-    df.write.mode("overwrite").options(**TEXT_CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**TEXT_CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
 
 
 def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_text_csv`` back under ``schema``."""
-    return spark.read.options(**TEXT_CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    options = {**TEXT_CSV_OPTIONS, "nullValue": _EMPTY_FIELD, "emptyValue": "", "multiLine": "true"}
+    return spark.read.options(**options).schema(schema).csv(path)
 
 
 def read_extract_csv(spark: SparkSession, path: str, schema: T.StructType, index: bool = True) -> DataFrame:
@@ -117,6 +121,7 @@ def export_logs_by_day(activity: DataFrame, out_root: str) -> None:
     (
         rows.hint("rebalance", "event_date")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .options(**RAW_CSV_OPTIONS)
         .partitionBy("event_date")
         .csv(out_root)

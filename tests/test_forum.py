@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
-from support import assert_same, duckdb_rows
+from support import assert_same
 
 from cadence.functions.text import tokenize
 from cadence.operators import posts as ops
 from cadence.plans import forum
+from cadence.sources import text_files
 
 CASES = [
     (forum.normalize_posts, forum.NORMALIZE_POSTS_SQL),
@@ -60,23 +63,36 @@ def test_placeholder_rules(spark):
     }
 
 
-def test_approx_top_terms_within_bounds(spark, sf001):
-    # A small summary capacity makes the estimates really approximate.
-    posts = ops.normalize_posts(forum.read_forum_posts(spark, sf001))
-    approx = ops.approx_top_body_terms(posts.repartition(8), capacity=50).collect()
-    _, exact = duckdb_rows(sf001, f"""WITH {forum.POSTS_CTE},
-        words AS (SELECT unnest({forum.tokens_sql('post_text')}) AS term FROM posts)
-        SELECT term, count(*) FROM words GROUP BY term ORDER BY 2 DESC, 1""")
-    counts = dict(exact)
-    total = sum(counts.values())
-    c20 = exact[19][1]
-    reported = {r.term: r.n for r in approx}
-    error = total / 51
-    for term, n in reported.items():
-        assert counts[term] - error <= n <= counts[term]
-    for term, n in counts.items():
-        if n > c20 + 2 * error:
-            assert term in reported
+def test_approx_top_terms_within_bounds(spark):
+    """Made-up bodies with 30,000 different words, of which 40 are frequent."""
+    counts = {f"common{k}": 2000 - 40 * k for k in range(40)} | {f"rare{k}": 1 + k % 3 for k in range(30_000)}
+    words = [word for word, n in counts.items() for _ in range(n)]
+    random.Random(1).shuffle(words)
+    posts = spark.createDataFrame([(" ".join(words[k::400]),) for k in range(400)], "post_text string").repartition(8)
+    reported = {r.term: r.n for r in ops.approx_top_body_terms(posts).collect()}
+    total, least = len(words), counts["common19"]
+    assert len(reported) == 20
+    assert all(abs(n - counts[term]) <= 0.001 * total for term, n in reported.items())
+    assert all(term in reported for term, n in counts.items() if n > least + 0.002 * total)
+    assert all(counts[term] >= least - 0.002 * total for term in reported)
+
+
+def test_text_survives_the_csv_zone(spark, scratch_dir):
+    """Made-up bodies that look like null markers, quotes and empty fields."""
+    bodies = ["\\N", "", None, '""', '"', " ", "a,b", "line\nline", "null", 'say ""x""', "\\"]
+    rows = spark.createDataFrame([(k, body, "end") for k, body in enumerate(bodies)], "id int, body string, tail string")
+    text_files.write_text_csv(rows, f"{scratch_dir}/csv")
+    back = text_files.read_text_csv(spark, f"{scratch_dir}/csv", rows.schema)
+    assert [r.body for r in back.orderBy("id").collect()] == bodies
+
+
+def test_posting_time_is_utc_in_any_session_zone(spark):
+    rows = spark.createDataFrame([("p1", "t", "b", "a", 1741487400.9, 1, ("c", 1))], ops.FORUM_POSTS_SCHEMA)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert ops.normalize_posts(rows).first().posted_at == "2025-03-09 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_job_parameters(spark, sf001):

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every task instead of shuffling the fact.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension, in bytes of its values, that is shipped to every task.
+BROADCAST_BYTES = 64 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after counting that it is small enough.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Mark ``df`` for a broadcast join only after adding up that its values are small enough.
 
-    Meant for materialised dimension tables, whose count is cheap. Above the limit the
+    Meant for materialised dimension tables, which are cheap to scan. Above the limit the
     planner keeps a shuffle join, with adaptive execution splitting skewed partitions.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{name}`").cast("string")), F.lit(0)) + 8 for name in df.columns]
+    total = df.agg(F.sum(sum(sizes, F.lit(0)))).first()[0] or 0
+    return F.broadcast(df) if total <= max_bytes else df

@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.sources.text_files import drop_columns
 from cadence.tables import KEYWORDS
 
 
 def clean_series(weekly: DataFrame, flag: str = "is_partial") -> DataFrame:
     """Drop the partial-week flag column, then every week with a missing value."""
-    return weekly.drop(flag).na.drop(how="any")
+    return drop_columns(weekly, [flag]).na.drop(how="any")
 
 
 def clean_regions(regional: DataFrame, measures: Sequence[str] = KEYWORDS) -> DataFrame:

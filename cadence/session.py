@@ -17,8 +17,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     This is ``spark.checkpoint.dir`` when the cluster sets it. Otherwise the SparkContext's
     own checkpoint folder, if one was set; failing that, a fresh folder under /tmp for a
-    local master (one machine, so local disk is shared by all tasks) or a folder under the
-    SQL warehouse, which a cluster keeps on shared storage.
+    local master (one machine, so local disk is shared by all tasks). On a cluster without
+    either setting this is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -34,8 +34,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
         fallback = tempfile.mkdtemp(prefix="cadence-checkpoints-", dir="/tmp")
     else:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-        fallback = f"{warehouse}/_cadence_checkpoints"
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     sc.setCheckpointDir(fallback)
     return sc.getCheckpointDir().rstrip("/")
 

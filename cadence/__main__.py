@@ -60,21 +60,52 @@ def main(argv=None) -> None:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
                      help="job parameter, e.g. lo=2025-03-10, hi=2025-05-18, k=10 (k=none: all)")
+    build = sub.add_parser("warehouse", help="land days and the catalogue, and build the star schema")
+    build.add_argument("raw_root")
+    build.add_argument("catalog_export")
+    build.add_argument("root")
+    build.add_argument("--start", required=True, metavar="YYYY-MM-DD")
+    build.add_argument("--days", type=int, required=True)
+    again = sub.add_parser("reland", help="replace one day of a warehouse with a corrected file")
+    again.add_argument("raw_root")
+    again.add_argument("root")
+    again.add_argument("day")
+    again.add_argument("--start", required=True, metavar="YYYY-MM-DD")
+    again.add_argument("--days", type=int, required=True)
+    reports = sub.add_parser("reports", help="the four standard reports from a warehouse's star schema")
+    reports.add_argument("root")
+    reports.add_argument("out")
+    reports.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(list_jobs()))
         return
-    module_name, function_name = args.job.split(".", 1)
-    if args.job not in list_jobs():
+    if args.command == "run" and args.job not in list_jobs():
         parser.error(f"unknown job {args.job}; see 'list'")
     from pyspark.sql import SparkSession
 
+    from cadence.plans import warehouse
+
     spark = (
-        SparkSession.builder.appName(f"cadence {args.job}")
+        SparkSession.builder.appName(f"cadence {args.command}")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
+    if args.command == "warehouse":
+        _, missing = warehouse.warehouse_run(spark, args.raw_root, args.catalog_export, args.root, args.start, args.days)
+        for row in missing.orderBy("missing_day").toLocalIterator():
+            print(f"no file for {row.missing_day}")
+        return
+    if args.command == "reland":
+        warehouse.reland_day(spark, args.raw_root, args.root, args.day, args.start, args.days)
+        return
+    if args.command == "reports":
+        for name, report in warehouse.star_reports(spark, args.root, **parse_params(warehouse.star_reports, args.param)).items():
+            report.write.mode("overwrite").parquet(f"{args.out}/{name}")
+        return
+    module_name, function_name = args.job.split(".", 1)
     job = getattr(importlib.import_module(f"cadence.plans.{module_name}"), function_name)
     result = job(spark, args.tables_dir, **parse_params(job, args.param))
     if args.out:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.dates import check_day_text, day_list
-from cadence.operators import star
+from cadence.operators import activity, star
 from cadence.session import new_work_folder
 from cadence.sources import landing, raw_logs
 from cadence.tables import read_table, table_path
@@ -161,13 +161,35 @@ def warehouse_run(
     landed_root = f"{root}/landed/activity"
     missing = landing.land_days(spark, raw_root, landed_root, start, n_days)
     snapshot = landing.land_catalog_snapshot(spark, catalog_export, f"{root}/landed/catalog")
-    table = table or "raw_logs_" + hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+    table = table or raw_table_name(root)
     raw_logs.register_day_partitions(spark, table, f"{root}/raw_table", raw_root, days)
     landed = landing.read_landed(spark, landed_root)
     fact = write_star_schema(spark, landed, snapshot, days, f"{root}/star")
     return fact, missing
 
 
+def raw_table_name(root: str) -> str:
+    """The raw log table of the warehouse under ``root``, unless it was given a name."""
+    return "raw_logs_" + hashlib.sha1(root.encode("utf-8")).hexdigest()[:12]
+
+
+def star_reports(
+    spark: SparkSession, root: str, lo: str = activity.DEFAULT_FIRST_DAY, hi: str = activity.DEFAULT_LAST_DAY
+) -> dict[str, DataFrame]:
+    """The four standard reports from the written star schema of a warehouse.
+
+    Gives the same rows as the reports over the log, whatever happened to the raw files.
+    """
+    events = decoded_fact(spark, f"{root}/star")
+    contents = spark.read.parquet(f"{root}/star/dim_content")
+    return {
+        "top_categories": activity.top_categories(events, contents, lo, hi),
+        "weekly_session_length": activity.weekly_session_length(events, lo, hi),
+        "monthly_active_users": activity.monthly_active_users(events, lo, hi),
+        "peak_play_hours": activity.peak_play_hours(events, lo, hi),
+    }
+
+
 def reland_day(
     spark: SparkSession,
     corrected_raw_root: str,
@@ -175,13 +197,17 @@ def reland_day(
     day: str,
     start: str = DEFAULT_START,
     n_days: int = DEFAULT_DAYS,
+    table: str | None = None,
 ) -> DataFrame:
     """Replace one landed day with a corrected file and rebuild the star schema.
 
-    ``root`` is a warehouse made by ``warehouse_run``. Returns the decoded rows of ``day``.
+    ``root`` is a warehouse made by ``warehouse_run``; its raw table then reads the day from
+    the corrected file too. Returns the decoded rows of ``day``.
     """
     landed_root = f"{root}/landed/activity"
     landing.land_day(spark, corrected_raw_root, landed_root, day)
+    if spark.catalog.tableExists(table := table or raw_table_name(root)):
+        raw_logs.move_day_partition(spark, table, corrected_raw_root, day)
     landed = landing.read_landed(spark, landed_root)
     snapshot = spark.read.parquet(f"{root}/landed/catalog")
     write_star_schema(spark, landed, snapshot, day_list(start, n_days), f"{root}/star")

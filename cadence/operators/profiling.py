@@ -294,9 +294,9 @@ def profile(
 ) -> DataFrame:
     """Long ``(column, statistic, label, value)`` rows gathering the summaries above.
 
-    All numeric statistics come from one materialised value histogram and all text
-    statistics from one materialised value-count table, so the data is read three times
-    in all: for the row count, the numeric histogram and the text counts.
+    All numeric statistics come from one materialised value histogram, and counts and shares
+    from one materialised value-count table. Text columns of which only the number of values
+    is asked for, such as session tokens, are counted without being stored.
     """
     none = F.lit(None)
     shape = table_shape(df).select(F.explode(F.array(
@@ -314,14 +314,17 @@ def profile(
         if histogram_columns:
             binned = histogram(df, histogram_columns, hist=hist)
             parts.append(_long_rows(binned, F.col("column"), F.lit("bin"), F.col("bin"), F.col("n")))
-    text_all = list(dict.fromkeys([*text, *count_columns, *share_columns]))
-    if text_all:
-        counts = value_counts(df, text_all).checkpoint(eager=True)
-        if text:
-            distinct = counts.where(F.col("column").isin(list(text))).groupBy("column").agg(
+    counted = list(dict.fromkeys([*count_columns, *share_columns]))
+    if uncounted := [c for c in text if c not in counted]:
+        card = column_cardinality(df, uncounted)
+        parts.append(_long_rows(card, F.col("column"), F.lit("unique"), none, F.col("n_unique")))
+    if counted:
+        counts = value_counts(df, counted).checkpoint(eager=True)
+        if also := [c for c in text if c in counted]:
+            distinct = counts.where(F.col("column").isin(also)).groupBy("column").agg(
                 F.count(F.lit(1)).alias("n_unique")
             )
-            card = _column_names(df, text).join(F.broadcast(distinct), on="column", how="left")
+            card = _column_names(df, also).join(F.broadcast(distinct), on="column", how="left")
             parts.append(_long_rows(card, F.col("column"), F.lit("unique"), none,
                                     F.coalesce("n_unique", F.lit(0))))
         if count_columns:

@@ -102,8 +102,7 @@ def main(argv=None) -> None:
         warehouse.reland_day(spark, args.raw_root, args.root, args.day, args.start, args.days)
         return
     if args.command == "reports":
-        for name, report in warehouse.star_reports(spark, args.root, **parse_params(warehouse.star_reports, args.param)).items():
-            report.write.mode("overwrite").parquet(f"{args.out}/{name}")
+        warehouse.write_star_reports(spark, args.root, args.out, **parse_params(warehouse.write_star_reports, args.param))
         return
     module_name, function_name = args.job.split(".", 1)
     job = getattr(importlib.import_module(f"cadence.plans.{module_name}"), function_name)

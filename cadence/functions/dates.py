@@ -90,6 +90,15 @@ def check_day_text(day: str) -> dt.date:
     return dt.date(year, month, dom)
 
 
+def is_day_text(day: str) -> bool:
+    """Whether ``check_day_text`` accepts the text."""
+    try:
+        check_day_text(day)
+    except ValueError:
+        return False
+    return True
+
+
 def day_list(start: str, n_days: int) -> list[str]:
     """The ``n_days`` calendar days from ``start`` as ``yyyy-MM-dd`` text (driver side)."""
     if n_days is None or n_days < 0:

@@ -15,7 +15,7 @@ from cadence.functions.text import (
 )
 from cadence.operators import posts as ops
 from cadence.session import new_work_folder
-from cadence.sources.text_files import read_text_csv, write_text_csv
+from cadence.sources.text_files import read_text_csv, split_json_lines, write_text_csv
 from cadence.tables import table_path
 
 
@@ -36,6 +36,18 @@ def normalize_posts(spark: SparkSession, tables_dir: str, raw_zone: str | None =
     return flat
 
 
+def load_json_posts(spark: SparkSession, landed: str, root: str) -> DataFrame:
+    """Load submissions landed as JSON lines into the flat posts of the raw zone.
+
+    Lines that are not one complete JSON object go unchanged to ``<root>/rejected``, so one bad
+    line stops nothing. Both outputs are replaced on a rerun. Returns the flat posts as written.
+    """
+    posts, rejected = split_json_lines(spark, landed, ops.FORUM_POSTS_SCHEMA)
+    rejected.write.mode("overwrite").text(f"{root}/rejected", lineSep="\n")
+    write_text_csv(ops.normalize_posts(posts), f"{root}/raw/posts")
+    return read_text_csv(spark, f"{root}/raw/posts", ops.FLAT_POSTS_SCHEMA)
+
+
 def write_posts_csv(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write submissions (community as its name) as headed CSV and read them back."""
     target = target or new_work_folder(spark, "posts") + "/posts_csv"

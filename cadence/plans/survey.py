@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import profiling as ops
+from cadence.operators.associations import associations
 from cadence.tables import read_table
 
 ID_COLUMN = "employee_id"
@@ -52,6 +53,11 @@ def column_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.column_cardinality(survey(spark, tables_dir))
 
 
+def survey_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strength of the link between every two answers."""
+    return associations(survey(spark, tables_dir))
+
+
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per value of every text answer."""
     df = survey(spark, tables_dir)

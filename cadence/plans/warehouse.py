@@ -190,6 +190,26 @@ def star_reports(
     }
 
 
+def write_star_reports(
+    spark: SparkSession, root: str, out: str, lo: str = activity.DEFAULT_FIRST_DAY, hi: str = activity.DEFAULT_LAST_DAY
+) -> DataFrame:
+    """Write each of the standard reports of a warehouse to ``<out>/<report>``; return them all
+    in one table, with each report's measure as ``value`` and null where it lacks a column."""
+    columns = {"rank": "int", "category": "string", "week_start": "date", "month": "string", "region": "string",
+               "play_date": "date", "peak_hour": "int"}
+    rows = None
+    for name, report in star_reports(spark, root, lo, hi).items():
+        report.write.mode("overwrite").parquet(f"{out}/{name}")
+        written = spark.read.parquet(f"{out}/{name}")
+        measure = next(c for c in written.columns if c not in columns)
+        part = written.select(
+            F.lit(name).alias("report"),
+            *[(F.col(c) if c in written.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()],
+            F.col(measure).cast("double").alias("value"))
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
 def reland_day(
     spark: SparkSession,
     corrected_raw_root: str,

@@ -103,6 +103,23 @@ def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> D
     return spark.read.schema(schema).json(path)
 
 
+def split_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Records of the lines that are one complete JSON object, and all other lines as they are.
+
+    Fields bind by name: a missing one, or one of another type, is null, and unknown ones are
+    ignored. Parsers stop where an object ends, so a line counts only if it also parses as the
+    single element of a list and as the value of a field; nothing can follow the object then.
+    """
+    lines = spark.read.text(path, lineSep="\n").select("value")
+    element = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"line":'), "value", F.lit("}")))
+    single = F.try_variant_get(element, "$[1]", "variant").isNull() & F.schema_of_variant(
+        F.try_variant_get(element, "$[0]", "variant")).startswith("OBJECT")
+    whole = F.coalesce(single & field.isNotNull(), F.lit(False))
+    records = lines.where(whole).select(F.from_json("value", schema).alias("record")).select("record.*")
+    return records, lines.where(~whole)
+
+
 def drop_columns(df: DataFrame, names) -> DataFrame:
     """Drop named columns; an unknown name is an error (Spark alone would ignore it)."""
     unknown = [n for n in names if n not in df.columns]

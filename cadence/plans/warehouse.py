@@ -112,7 +112,11 @@ def write_dimensions(spark: SparkSession, loaded: DataFrame, root: str) -> dict[
 def build_dimensions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Write the three numbered dimensions of the whole log; return them in long form."""
     root = root or new_work_folder(spark, "star")
-    dims = write_dimensions(spark, read_table(spark, tables_dir, "activity_log"), root)
+    return long_dimensions(write_dimensions(spark, read_table(spark, tables_dir, "activity_log"), root))
+
+
+def long_dimensions(dims: dict[str, DataFrame]) -> DataFrame:
+    """The three dimension tables as one: ``(dimension, id, value)``."""
     parts = [
         dims[name].select(F.lit(name).alias("dimension"), F.col(f"{name}_id").alias("id"),
                           F.col(name).alias("value"))
@@ -219,7 +223,8 @@ def reland_day(
     n_days: int = DEFAULT_DAYS,
     table: str | None = None,
 ) -> DataFrame:
-    """Replace one landed day with a corrected file and rebuild the star schema.
+    """Replace one landed day with a corrected file and refresh the star schema: just that
+    day's partition of the fact, unless an action, device or region appeared or vanished.
 
     ``root`` is a warehouse made by ``warehouse_run``; its raw table then reads the day from
     the corrected file too. Returns the decoded rows of ``day``.
@@ -228,12 +233,31 @@ def reland_day(
     landing.land_day(spark, corrected_raw_root, landed_root, day)
     if spark.catalog.tableExists(table := table or raw_table_name(root)):
         raw_logs.move_day_partition(spark, table, corrected_raw_root, day)
-    landed = landing.read_landed(spark, landed_root)
-    snapshot = spark.read.parquet(f"{root}/landed/catalog")
-    write_star_schema(spark, landed, snapshot, day_list(start, n_days), f"{root}/star")
+    landed, days = landing.read_landed(spark, landed_root), day_list(start, n_days)
+    if not replace_fact_day(spark, landed, days, f"{root}/star", day):
+        snapshot = spark.read.parquet(f"{root}/landed/catalog")
+        write_star_schema(spark, landed, snapshot, days, f"{root}/star")
     return decoded_fact(spark, f"{root}/star").where(F.col("log_date") == day)
 
 
+def replace_fact_day(spark: SparkSession, landed: DataFrame, days: list[str], root: str, day: str) -> bool:
+    """Rewrite one day's partition of the fact, if the loaded rows still have the values of the
+    written dimensions; otherwise change nothing and return False.
+
+    Without new or vanished values every id stays the same, and so do all other days.
+    """
+    dims = read_dimensions(spark, root)
+    loaded = landed.where(F.col("log_date").isin(days))
+    present = star.distinct_values(loaded)
+    written = long_dimensions(dims).select("dimension", "value")
+    if not (present.exceptAll(written).isEmpty() and written.exceptAll(present).isEmpty()):
+        return False
+    if day in days:
+        fact = star.encode_fact_keys(landed.where(F.col("log_date") == day), dims)
+        fact.drop("log_date").hint("rebalance").write.mode("overwrite").parquet(f"{root}/fact_logs/log_date={day}")
+    return True
+
+
 def catalog_export_path(tables_dir: str) -> str:
     """Where a table folder keeps its catalogue export."""
     return table_path(tables_dir, "content_catalog")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
 
 import pytest
 from support import assert_same
@@ -85,3 +86,28 @@ def test_building_fewer_days_leaves_no_old_ones(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
     assert [r.log_date for r in rows] == ["2025-03-04"]
+
+
+def test_correcting_a_day_writes_one_partition(spark, scratch_dir):
+    """Made-up corrections: rows of known values are taken in, a new or vanished value changes nothing."""
+    days = ["2025-03-03", "2025-03-04"]
+    _write_made_up_schema(spark, scratch_dir, days)
+
+    def correct(*events):
+        landed = spark.createDataFrame([*EVENTS[:2], *events], ACTIVITY_SCHEMA)
+        return warehouse.replace_fact_day(spark, landed, days, scratch_dir, "2025-03-04")
+
+    def rows():
+        return sorted((r.log_date, r.user_id, r.device) for r in warehouse.decoded_fact(spark, scratch_dir).collect())
+
+    first_day = sorted(pathlib.Path(scratch_dir, "fact_logs", "log_date=2025-03-03").iterdir())
+    before = [("2025-03-03", 1, "tv"), ("2025-03-03", 1, "tv")]
+    assert correct((7, *EVENTS[2][1:]), EVENTS[3])
+    assert rows() == [*before, ("2025-03-04", 7, "mobile")]
+    assert sorted(pathlib.Path(scratch_dir, "fact_logs", "log_date=2025-03-03").iterdir()) == first_day
+    assert not correct((8, 11, "play", None, "radio", "US", "s", "2025-03-04"))
+    assert not correct()
+    assert rows() == [*before, ("2025-03-04", 7, "mobile")]
+    assert correct(EVENTS[3], (9, 11, None, None, "mobile", "US", "s", "2025-03-04")) is False  # a null action is new
+    assert correct(EVENTS[3], (None, None, "play", None, "mobile", "US", "s", "2025-03-04"))
+    assert rows() == [*before, ("2025-03-04", None, "mobile")]

@@ -72,3 +72,18 @@ def data_files_under(spark: SparkSession, pattern: str) -> list[str]:
         if status.isFile() and not name.startswith(("_", ".")):
             files.append(status.getPath().toString())
     return sorted(files)
+
+
+def move_partition_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of a table partitioned by one column into the same partitions of
+    ``target``, on the same storage. Files that were moved before are no longer there."""
+    fs, root = hadoop_fs(spark, source)
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for partition in fs.listStatus(root):
+        if not partition.isDirectory() or "=" not in partition.getPath().getName():
+            continue
+        folder = new_path(f"{target}/{partition.getPath().getName()}")
+        fs.mkdirs(folder)
+        for file in fs.listStatus(partition.getPath()):
+            if not fs.rename(file.getPath(), new_path(folder, file.getPath().getName())):
+                raise OSError(f"could not move {file.getPath()} to {folder}")

@@ -4,8 +4,9 @@ Sources are folders of Parquet files read under declared schemas; new files are
 as they arrive. Progress and aggregation state live in a checkpoint folder, so a stopped
 job resumes where it left off and reprocesses nothing twice:
 
-* landing appends through the file sink, whose commit log makes each batch's files appear
-  exactly once;
+* landing writes each batch beside the checkpoint first and then moves its files into the
+  landed log, so a batch that is taken up again moves just what was left, and days landed
+  from files (``sources.landing``) can share the log;
 * running reports keep their counts in streaming state (no watermark, so late rows are
   never dropped) and rewrite a small result table from that state after every batch; the
   rewrite is idempotent, so replaying a batch after a failure gives the same table.
@@ -23,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cadence.functions.dates import event_date
 from cadence.operators.activity import PLAY, star_rows
 from cadence.operators.posts import FORUM_POSTS_SCHEMA, normalize_posts
+from cadence.session import hadoop_fs, move_partition_files, path_exists
 from cadence.sources.landing import read_landed
 from cadence.tables import ACTIVITY_SCHEMA
 
@@ -51,17 +53,32 @@ def _rewrite_results(path: str):
     return write
 
 
+def _append_once(landed_root: str, staged_root: str):
+    """Stage a batch, and move its files only once all are written: a repeated batch finds its
+    stage complete and moves the rest."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, staged = batch.sparkSession, f"{staged_root}/{batch_id}"
+        if not path_exists(spark, f"{staged}/written"):
+            batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("log_date").parquet(f"{staged}/days")
+            fs, mark = hadoop_fs(spark, f"{staged}/written")
+            fs.create(mark).close()
+        move_partition_files(spark, f"{staged}/days", landed_root)
+
+    return write
+
+
 def land_activity(events: DataFrame, landed_root: str, checkpoint: str, until_caught_up: bool = True):
-    """Append streamed events to the day-partitioned landed log."""
-    writer = (
-        events.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("log_date")
-        .outputMode("append")
-    )
+    """Append streamed events to the day-partitioned landed log.
+
+    ``checkpoint`` must be on the same storage as the log. Landing a day from its file later
+    replaces what the stream had appended to that day.
+    """
+    writer = events.writeStream.foreachBatch(_append_once(landed_root, f"{checkpoint}/staged")).option(
+        "checkpointLocation", checkpoint)
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
-    query = writer.start(landed_root)
+    query = writer.start()
     if until_caught_up:
         _run(query)
     return query

@@ -72,8 +72,10 @@ def land_activity(events: DataFrame, landed_root: str, checkpoint: str, until_ca
     """Append streamed events to the day-partitioned landed log.
 
     ``checkpoint`` must be on the same storage as the log. Landing a day from its file later
-    replaces what the stream had appended to that day.
+    replaces what the stream had appended to that day. A source without files gives an empty log.
     """
+    fs, folder = hadoop_fs(events.sparkSession, landed_root)
+    fs.mkdirs(folder)
     writer = events.writeStream.foreachBatch(_append_once(landed_root, f"{checkpoint}/staged")).option(
         "checkpointLocation", checkpoint)
     if until_caught_up:
@@ -132,7 +134,9 @@ def engagement_from_totals(totals: DataFrame) -> DataFrame:
 
 
 def maintain(results: DataFrame, results_path: str, checkpoint: str, until_caught_up: bool = True):
-    """Keep ``results`` (a streaming aggregate) written at ``results_path``."""
+    """Keep ``results`` (a streaming aggregate) written at ``results_path``, as an empty table
+    until the first rows arrive."""
+    results.sparkSession.createDataFrame([], results.schema).write.mode("ignore").parquet(results_path)
     writer = (
         results.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)

@@ -57,21 +57,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def data_files_under(spark: SparkSession, pattern: str) -> list[str]:
-    """Plain data files matched by a glob, skipping folders and hidden or marker files.
+def folders_matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that a glob matches, in order."""
+    fs, hpath = hadoop_fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in fs.globStatus(hpath) or () if s.isDirectory())
+
 
-    Used to find the day files of the raw zone without descending into nested folders.
+def has_data_file(spark: SparkSession, folder: str) -> bool:
+    """Whether a data file lies directly in ``folder``; hidden and marker files are none.
+
+    The listing stops at the first one, however many there are.
     """
-    fs, hpath = hadoop_fs(spark, pattern)
-    statuses = fs.globStatus(hpath)
-    if statuses is None:
-        return []
-    files = []
-    for status in statuses:
-        name = status.getPath().getName()
-        if status.isFile() and not name.startswith(("_", ".")):
-            files.append(status.getPath().toString())
-    return sorted(files)
+    fs, hpath = hadoop_fs(spark, folder)
+    entries = fs.listStatusIterator(hpath)
+    while entries.hasNext():
+        status = entries.next()
+        if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+            return True
+    return False
 
 
 def move_partition_files(spark: SparkSession, source: str, target: str) -> None:

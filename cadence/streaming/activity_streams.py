@@ -17,6 +17,8 @@ which stays small however many events arrive.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,8 @@ from cadence.session import hadoop_fs, move_partition_files, path_exists
 from cadence.sources.landing import read_landed
 from cadence.tables import ACTIVITY_SCHEMA
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def file_stream(spark: SparkSession, source_dir: str, schema, name_glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -133,9 +137,20 @@ def engagement_from_totals(totals: DataFrame) -> DataFrame:
     ).where(F.col("community").isNotNull())
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB, not in executor memory."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
+
 def maintain(results: DataFrame, results_path: str, checkpoint: str, until_caught_up: bool = True):
     """Keep ``results`` (a streaming aggregate) written at ``results_path``, as an empty table
-    until the first rows arrive."""
+    until the first rows arrive. State may outgrow memory: it lies on the executors' disks."""
     results.sparkSession.createDataFrame([], results.schema).write.mode("ignore").parquet(results_path)
     writer = (
         results.writeStream.outputMode("complete")
@@ -144,7 +159,8 @@ def maintain(results: DataFrame, results_path: str, checkpoint: str, until_caugh
     )
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    with _state_on_disk(results.sparkSession):
+        query = writer.start()
     if until_caught_up:
         _run(query)
     return query

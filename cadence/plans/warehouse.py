@@ -1,14 +1,17 @@
 """Warehouse jobs: build the star schema on disk, run the whole landing + build, re-land a day.
 
-Tables written under a warehouse folder ``root``::
+Tables of a star schema under ``root``::
 
-    root/dim_action, root/dim_device, root/dim_region   (id, text) Parquet
-    root/dim_content                                    typed catalogue copy
-    root/fact_logs                                      Parquet partitioned by log_date
+    root/builds                                one row for each finished build
+    root/build_0, root/build_1                 the last two builds, each with
+        dim_action, dim_device, dim_region     (id, text) Parquet
+        dim_content                            typed catalogue copy
+        fact_logs                              Parquet partitioned by log_date
 
 Dimensions and fact are always rebuilt together, because surrogate ids follow sort order
-and a new or vanished value renumbers the others. Every table is written with overwrite,
-so a rerun - or a rerun after a failure part way - leaves the same five tables.
+and a new or vanished value renumbers the others. A build overwrites the older of the two
+folders and is added to ``builds`` when all its tables are there, so readers go on with the
+last finished build while one runs, or after one stopped part way.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.dates import check_day_text, day_list
 from cadence.operators import activity, star
-from cadence.session import new_work_folder
+from cadence.session import new_work_folder, path_exists
 from cadence.sources import landing, raw_logs
 from cadence.tables import read_table, table_path
 
@@ -32,37 +35,54 @@ FACT_DDL = (
 )
 
 
+def _finished_builds(spark: SparkSession, root: str) -> int:
+    if not path_exists(spark, f"{root}/builds"):
+        return 0
+    return spark.read.schema("build long").parquet(f"{root}/builds").agg(F.max("build")).first()[0] or 0
+
+
+def schema_folder(spark: SparkSession, root: str) -> str:
+    """The folder with the tables of the last finished build under ``root``."""
+    build = _finished_builds(spark, root)
+    if not build:
+        raise FileNotFoundError(f"no finished star schema under {root}")
+    return f"{root}/build_{build % 2}"
+
+
 def write_star_schema(
     spark: SparkSession, landed: DataFrame, catalog: DataFrame, days: list[str], root: str
 ) -> DataFrame:
     """Build and write dimensions and fact from the landed rows of ``days``; return the fact."""
+    build = _finished_builds(spark, root) + 1
+    folder = f"{root}/build_{build % 2}"
     loaded = landed.where(F.col("log_date").isin(days))
-    dims = write_dimensions(spark, loaded, root)
-    star.content_dimension(catalog).write.mode("overwrite").parquet(f"{root}/dim_content")
+    dims = write_dimensions(spark, loaded, folder)
+    star.content_dimension(catalog).write.mode("overwrite").parquet(f"{folder}/dim_content")
     fact = star.encode_fact_keys(loaded, dims)
     (
         fact.hint("rebalance", "log_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("log_date")
-        .parquet(f"{root}/fact_logs")
+        .parquet(f"{folder}/fact_logs")
     )
+    spark.range(build, build + 1, 1, 1).toDF("build").write.mode("append").parquet(f"{root}/builds")
     return read_fact(spark, root)
 
 
-def read_dimensions(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The three written dimension tables, by name."""
-    return {name: spark.read.parquet(f"{root}/dim_{name}") for name in star.DIMENSIONS}
+def read_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three dimension tables in ``folder``, by name."""
+    return {name: spark.read.parquet(f"{folder}/dim_{name}") for name in star.DIMENSIONS}
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """The written fact with ``log_date`` as text (partition filters prune days)."""
-    return spark.read.schema(FACT_DDL).parquet(f"{root}/fact_logs")
+    return spark.read.schema(FACT_DDL).parquet(f"{schema_folder(spark, root)}/fact_logs")
 
 
 def decoded_fact(spark: SparkSession, root: str) -> DataFrame:
     """The written fact joined back to readable text."""
-    return star.decode_fact(read_fact(spark, root), read_dimensions(spark, root))
+    return star.decode_fact(read_fact(spark, root), read_dimensions(spark, schema_folder(spark, root)))
 
 
 def build_star_schema(
@@ -100,13 +120,13 @@ def fact_days_slice(
     )
 
 
-def write_dimensions(spark: SparkSession, loaded: DataFrame, root: str) -> dict[str, DataFrame]:
+def write_dimensions(spark: SparkSession, loaded: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Number the action, device and region values of ``loaded`` and write one Parquet
     table per dimension; returns the written tables."""
     values = star.dimension_values(loaded)
     for name in star.DIMENSIONS:
-        star.dimension_table(values, name).write.mode("overwrite").parquet(f"{root}/dim_{name}")
-    return read_dimensions(spark, root)
+        star.dimension_table(values, name).write.mode("overwrite").parquet(f"{folder}/dim_{name}")
+    return read_dimensions(spark, folder)
 
 
 def build_dimensions(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
@@ -185,7 +205,7 @@ def star_reports(
     Gives the same rows as the reports over the log, whatever happened to the raw files.
     """
     events = decoded_fact(spark, f"{root}/star")
-    contents = spark.read.parquet(f"{root}/star/dim_content")
+    contents = spark.read.parquet(f"{schema_folder(spark, f'{root}/star')}/dim_content")
     return {
         "top_categories": activity.top_categories(events, contents, lo, hi),
         "weekly_session_length": activity.weekly_session_length(events, lo, hi),
@@ -246,7 +266,8 @@ def replace_fact_day(spark: SparkSession, landed: DataFrame, days: list[str], ro
 
     Without new or vanished values every id stays the same, and so do all other days.
     """
-    dims = read_dimensions(spark, root)
+    folder = schema_folder(spark, root)
+    dims = read_dimensions(spark, folder)
     loaded = landed.where(F.col("log_date").isin(days))
     present = star.distinct_values(loaded)
     written = long_dimensions(dims).select("dimension", "value")
@@ -254,7 +275,7 @@ def replace_fact_day(spark: SparkSession, landed: DataFrame, days: list[str], ro
         return False
     if day in days:
         fact = star.encode_fact_keys(landed.where(F.col("log_date") == day), dims)
-        fact.drop("log_date").hint("rebalance").write.mode("overwrite").parquet(f"{root}/fact_logs/log_date={day}")
+        fact.drop("log_date").hint("rebalance").write.mode("overwrite").parquet(f"{folder}/fact_logs/log_date={day}")
     return True
 
 
@@ -342,9 +363,9 @@ def register_star_views(spark: SparkSession, root: str, prefix: str = "") -> lis
     Registers ``fact_logs`` (day-partitioned, so ``log_date`` filters prune) and the four
     dimensions; returns the view names.
     """
-    names = []
+    names, folder = [], schema_folder(spark, root)
     for table in STAR_TABLES:
-        df = read_fact(spark, root) if table == "fact_logs" else spark.read.parquet(f"{root}/{table}")
+        df = read_fact(spark, root) if table == "fact_logs" else spark.read.parquet(f"{folder}/{table}")
         df.createOrReplaceTempView(prefix + table)
         names.append(prefix + table)
     return names

@@ -100,14 +100,35 @@ def test_correcting_a_day_writes_one_partition(spark, scratch_dir):
     def rows():
         return sorted((r.log_date, r.user_id, r.device) for r in warehouse.decoded_fact(spark, scratch_dir).collect())
 
-    first_day = sorted(pathlib.Path(scratch_dir, "fact_logs", "log_date=2025-03-03").iterdir())
+    folder = pathlib.Path(warehouse.schema_folder(spark, scratch_dir), "fact_logs", "log_date=2025-03-03")
+    first_day = sorted(folder.iterdir())
     before = [("2025-03-03", 1, "tv"), ("2025-03-03", 1, "tv")]
     assert correct((7, *EVENTS[2][1:]), EVENTS[3])
     assert rows() == [*before, ("2025-03-04", 7, "mobile")]
-    assert sorted(pathlib.Path(scratch_dir, "fact_logs", "log_date=2025-03-03").iterdir()) == first_day
+    assert sorted(folder.iterdir()) == first_day
     assert not correct((8, 11, "play", None, "radio", "US", "s", "2025-03-04"))
     assert not correct()
     assert rows() == [*before, ("2025-03-04", 7, "mobile")]
     assert correct(EVENTS[3], (9, 11, None, None, "mobile", "US", "s", "2025-03-04")) is False  # a null action is new
     assert correct(EVENTS[3], (None, None, "play", None, "mobile", "US", "s", "2025-03-04"))
     assert rows() == [*before, ("2025-03-04", None, "mobile")]
+
+
+def test_a_build_that_stops_leaves_the_last_one_readable(spark, scratch_dir, monkeypatch):
+    """Made-up events of other devices: their dimensions are written, then the fact fails."""
+    with pytest.raises(FileNotFoundError):
+        warehouse.decoded_fact(spark, scratch_dir)
+    _write_made_up_schema(spark, scratch_dir, ["2025-03-03"])
+    before = sorted(warehouse.decoded_fact(spark, scratch_dir).collect())
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse.star, "encode_fact_keys", fail)
+        with pytest.raises(RuntimeError):
+            _write_made_up_schema(spark, scratch_dir, ["2025-03-04"])
+    assert sorted(warehouse.decoded_fact(spark, scratch_dir).collect()) == before
+    for day, device in (("2025-03-04", "mobile"), ("2025-03-03", "tv")):
+        _write_made_up_schema(spark, scratch_dir, [day])
+        assert {(r.log_date, r.device) for r in warehouse.decoded_fact(spark, scratch_dir).collect()} == {(day, device)}

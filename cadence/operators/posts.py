@@ -93,7 +93,7 @@ def top_posts(posts: DataFrame, communities: Sequence[str] | None = None, k: int
     best = rows.groupBy("post_id").agg(
         F.min_by(
             F.struct("title", "community", "upvotes"),
-            F.struct((-F.col("upvotes")).alias("neg_upvotes"), F.col("title").alias("title")),
+            F.struct(F.isnull("upvotes").alias("unscored"), (-F.col("upvotes")).alias("neg_upvotes"), "title"),
         ).alias("best")
     ).select("post_id", "best.title", "best.community", "best.upvotes")
     ranked = top_k(best, [F.col("upvotes").desc(), F.col("post_id").asc()], k)

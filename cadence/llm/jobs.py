@@ -27,9 +27,13 @@ SHARDS = 24
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allow or block for every page's url, by the listed rules or else by its template."""
+    """Allow or block for every page's url, by the listed rules or else by its template.
+
+    Templates learn from pages whose url names a spam trade or whose source is noisy.
+    """
     pages = read_table(spark, tables_dir, "pages")
-    return url_filter.judge_urls(pages, URL_RULES, url_filter.noisy_source(F.col("html")))
+    bad = F.when(url_filter.names_spam(F.col("url")), True).otherwise(url_filter.noisy_source(F.col("html")))
+    return url_filter.judge_urls(pages, URL_RULES, bad)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

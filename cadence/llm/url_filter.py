@@ -29,6 +29,12 @@ APART = 3.0
 PRIOR_PAGES, MAX_BAD_SHARE = 10, 0.5
 #: Share of symbols in a page's source from which on it is labelled bad.
 NOISY_SHARE = 0.05
+#: Trades that live on unwanted pages. A url with one of these words in its host or path is
+#: labelled bad; words are whole runs of letters, so that "sussex" and "alphabets" stay clean.
+SPAM_WORDS = (
+    "ads", "adult", "bet", "bets", "betting", "casino", "casinos", "cialis", "escort", "escorts", "gambling", "jackpot",
+    "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "xxx",
+)
 
 _LEVELS = [f"s{k}" for k in range(1, DEPTH + 1)]
 
@@ -64,6 +70,11 @@ def noisy_source(html: Column) -> Column:
     return F.when(F.length(html) > 0, signs / F.length(html) > NOISY_SHARE)
 
 
+def names_spam(url: Column) -> Column:
+    """Whether host or path of a url has one of ``SPAM_WORDS``; false for null."""
+    return F.concat_ws("/", *url_parts(url)).rlike(rf"(?i)(?<!\p{{L}})({'|'.join(SPAM_WORDS)})(?!\p{{L}})")
+
+
 def _segments(path: Column) -> list[Column]:
     parts = F.split(F.regexp_replace(path, r"[0-9]+", "0"), "/")
     return [F.coalesce(F.get(parts, F.lit(k)), F.lit("")) for k in range(1, DEPTH + 1)]

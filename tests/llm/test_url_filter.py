@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cadence.llm.url_filter import Rule, judge_urls
+from cadence.llm.jobs import url_verdicts
+from cadence.llm.url_filter import Rule, judge_urls, names_spam
 
 RULES = [Rule("net", "/", "block"), Rule("a.net", "/en/", "allow"), Rule("org", "/fr/", "allow")]
 
@@ -30,3 +31,21 @@ def test_bad_branches_are_blocked_apart_from_their_siblings(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, bad boolean")
     verdicts = {r.page_id: r.verdict for r in judge_urls(pages, [], F.col("bad")).collect()}
     assert {k for k, verdict in verdicts.items() if verdict == "block"} == set(range(0, 400, 4))
+
+
+def test_spam_words_are_whole_words_of_host_and_path(spark):
+    urls = {
+        "http://m.Casino-win.com/en/1": True, "http://a.com/free_BETS24/": True, "http://a.com/x?q=casino": False,
+        "http://sussex.com/alphabets": False, None: False, "casino": False}
+    rows = spark.createDataFrame([(url,) for url in urls], "url string").select("url", names_spam(F.col("url")).alias("spam"))
+    assert {r.url: r.spam for r in rows.collect()} == urls
+
+
+def test_templates_of_spam_urls_are_blocked(spark, scratch_dir):
+    """Made-up pages with clean sources: most under /offers/ name a spam trade, one doesn't."""
+    urls = [f"http://www.free-bets.com/en/{k}" for k in range(30)] + [f"http://shop.com/offers/casino-{k}" for k in range(30)]
+    urls += ["http://shop.com/offers/plain"] + [f"http://shop.com/help/{k}" for k in range(60)]
+    pages = spark.createDataFrame([(k, url, "<p>text</p>") for k, url in enumerate(urls)], "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch_dir}/pages.parquet")
+    verdicts = {r.page_id: r.verdict for r in url_verdicts(spark, scratch_dir).collect()}
+    assert {k for k, verdict in verdicts.items() if verdict == "block"} == set(range(61))

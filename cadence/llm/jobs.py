@@ -105,10 +105,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The shard and slot of every document in a shuffle over 24 shards of equal row counts."""
+    """Write all documents to 24 shards of equal row counts and list what lies in them."""
     text = F.coalesce("text", F.lit(""))
-    rows = read_table(spark, tables_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    placed = shards.with_shards(rows, ["doc_id", "size", "text_crc32"], SHARDS)
-    return placed.select(
+    digests = {"size": (F.octet_length(text) + 8).cast("long"), "text_crc32": F.crc32(text.cast("binary"))}
+    docs = read_table(spark, tables_dir, "documents").withColumns(digests)
+    placed = shards.with_shards(docs, ["doc_id", *digests], SHARDS).drop(*digests)
+    return shards.write_shards(placed).withColumns(digests).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -14,10 +14,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.operators.ordering import number_rows
+from cadence.operators.ordering import running_totals
+from cadence.session import new_work_folder
 
 ROUNDS = 6
 
@@ -50,13 +51,27 @@ def with_shards(rows: DataFrame, order: Sequence[str], shards: int, seed: int =
     ``order`` names the columns that tell rows apart; rows equal in all of them may trade
     places, which changes nothing but where their other columns go. Nulls come first. Columns
     shard and slot that the table has already are replaced.
+
+    Only the columns in ``order`` are sorted; whole rows move once, to the numbers found for
+    them. ``rows`` is read more than once and must be the same each time.
     """
     if shards < 1:
         raise ValueError(f"shards must be 1 or more, got {shards}")
-    numbered = number_rows(rows.drop("shard", "slot"), [F.col(c).asc_nulls_first() for c in order], name="_place")
+    keyed = rows.drop("shard", "slot").withColumn("_key", F.struct(*order))
+    keys = running_totals(keyed.groupBy("_key").agg(F.count("*").alias("_rows")), "_rows", ["_key"])
     total = rows.count()
     place = F.arrow_udf(lambda n: pa.array(shuffled_places(n.to_numpy() - 1, total, seed)), "long")
-    placed = numbered.withColumn("_place", place("_place"))
+    equal = F.row_number().over(Window.partitionBy("_key").orderBy(F.lit(0)))
+    numbered = keyed.join(keys.select("_key", "_before"), "_key").withColumn("_place", F.col("_before") + equal)
+    placed = numbered.drop("_key", "_before").withColumn("_place", place("_place"))
     return placed.withColumns({
         "shard": (F.col("_place") % shards).cast("int"), "slot": F.floor(F.col("_place") / F.lit(shards)),
     }).drop("_place")
+
+
+def write_shards(placed: DataFrame) -> DataFrame:
+    """Write rows that have a shard and slot to a folder for each shard, every file in the order
+    of slots, and read them back."""
+    path = new_work_folder(placed.sparkSession, "shards")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return placed.sparkSession.read.schema(placed.schema).parquet(path)

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from cadence.llm.jobs import sharded_documents
 from cadence.llm.shards import shuffled_places, with_shards
 
 
@@ -32,3 +33,14 @@ def test_shards_are_even_and_reproducible(spark):
     assert set(by_shard) == set(range(7)) and all(s == list(range(len(s))) for s in by_shard.values())
     assert {len(s) for s in by_shard.values()} == {14, 15}
     assert with_shards(spark.createDataFrame([], "id long"), ["id"], 3).count() == 0
+
+
+def test_shards_hold_whole_documents(spark, scratch_dir):
+    rows = [(k if k else None, None if k == 5 else f"text {k} " * (k * 50), "en") for k in range(60)]
+    docs = spark.createDataFrame([*rows, rows[7]], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    listed = sharded_documents(spark, scratch_dir)
+    files = listed.inputFiles()
+    assert len({file.split("/")[-2] for file in files}) == 24
+    assert sorted(map(str, spark.read.parquet(*files).select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    assert {r.doc_id: r.size for r in listed.collect()} == {k: len((text or "").encode()) + 8 for k, text, _ in rows}

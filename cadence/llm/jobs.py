@@ -100,8 +100,8 @@ def ranks_file() -> str:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    return packing.pack_documents(read_table(spark, tables_dir, "documents"), ranks_file())
+    """Write all documents as sequences of 2048 tokens and list the pieces in them."""
+    return packing.write_sequences(read_table(spark, tables_dir, "documents"), ranks_file())
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE, wit
 
     ``ranks_file`` must be readable at that path on every executor.
     """
-    schema = _PIECES.format(docs.schema["doc_id"].dataType.simpleString()) + ", ids array<long>" * with_ids
+    schema = _PIECES.format(docs.schema["doc_id"].dataType.simpleString()) + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = tokenizer(ranks_file)
@@ -58,11 +58,11 @@ def token_pieces(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE, wit
                         own_ids = ids[start : start + length]
                         rows.append((at, piece, start, length, zlib.crc32(own_ids.tobytes())))
                         if with_ids:
-                            kept.append(own_ids.astype(np.int64))
+                            kept.append(own_ids.astype(np.int32))
                 at, piece, *rest = np.array(rows, np.int64).T
                 columns = [part["doc_id"].take(pa.array(at)), pa.array(piece.astype(np.int32)), *map(pa.array, rest)]
                 if with_ids:
-                    columns.append(pa.array(kept, pa.list_(pa.int64())))
+                    columns.append(pa.array(kept, pa.list_(pa.int32())))
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -208,11 +208,38 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, rounds: int = PRICE_ROUNDS
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
-    """Tokenize ``docs`` and give each piece its sequence and offset there."""
-    return pack(settle(token_pieces(docs, ranks_file, sequence, with_ids), "pieces"), sequence)
+    """Tokenize ``docs`` and give each piece its sequence and offset there.
+
+    Places are found without the ids, which join them afterwards.
+    """
+    pieces = token_pieces(docs, ranks_file, sequence, with_ids)
+    if not with_ids:
+        return pack(settle(pieces, "pieces"), sequence)
+    pieces = settle(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    places = pack(pieces.drop("ids"), sequence).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").drop("_row")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The token ids of each sequence: sequence_id, ids, from a packing made ``with_ids``."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["ids"])).alias("ids"))
+    """The token ids of each sequence, from a packing made ``with_ids``: sequence_id, ids and
+    pieces, an array of offset, doc_id, piece, start and length."""
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids", "doc_id", "piece", "start", "length")))
+    return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
+        "sequence_id", F.flatten("parts.ids").alias("ids"),
+        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+
+
+def _checksums(ids: pa.Array) -> pa.Array:
+    values, ends = ids.values.to_numpy().astype("<u4"), ids.offsets.to_pylist()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
+
+def write_sequences(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) -> DataFrame:
+    """Write the token sequences that hold ``docs`` and list the pieces that are read back:
+    doc_id, piece, start, length, ids_crc32, sequence_id and offset."""
+    written = settle(sequences(pack_documents(docs, ranks_file, sequence, with_ids=True)), "sequences")
+    pieces = F.transform("pieces", lambda p: p.withField(
+        "ids", F.slice(F.col("ids"), (p["offset"] + 1).cast("int"), p["length"].cast("int"))))
+    return written.select("sequence_id", F.explode(pieces).alias("own")).select(
+        "own.doc_id", "own.piece", "own.start", "own.length",
+        F.arrow_udf(_checksums, "long")("own.ids").alias("ids_crc32"), "sequence_id", "own.offset")

@@ -37,8 +37,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of every piece of every document in the training sequences."""
-    return packing.pack_documents(docs, ranks_file())
+    """Write the training sequences and list the pieces of documents in them."""
+    return packing.write_sequences(docs, ranks_file())
 
 
 STAGES = [

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -69,3 +70,18 @@ def test_packed_sequences_hold_the_documents(spark, full):
         assert [i for _, _, ids in pieces for i in ids] == [*full.encode(text or "", add_special_tokens=False).ids, 0]
         assert all(len(ids) == 256 for _, _, ids in pieces[1:])
     assert packing.pack_documents(docs.limit(0), ranks_file()).count() == 0
+
+
+def test_written_sequences_hold_every_listed_piece(spark, full):
+    texts = [None, "short text", "many words " * 900, "a longer text " * 20]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    listed = packing.write_sequences(docs, ranks_file(), 256)
+    written = {r.sequence_id: r.ids for r in spark.read.parquet(*listed.inputFiles()).collect()}
+    by_doc = defaultdict(list)
+    for r in sorted(listed.collect()):
+        ids = written[r.sequence_id][r.offset : r.offset + r.length]
+        assert r.start == len(by_doc[r.doc_id]) and r.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+        by_doc[r.doc_id] += ids
+    assert by_doc == {k: [*full.encode(text or "", add_special_tokens=False).ids, 0] for k, text in enumerate(texts)}
+    assert sum(map(len, written.values())) == sum(map(len, by_doc.values()))
+    assert packing.write_sequences(docs.limit(0), ranks_file()).count() == 0

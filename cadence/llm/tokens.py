@@ -17,6 +17,8 @@ import regex
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The token that the vocabulary adds to its ranks, with the id after them, wherever a text names it.
+ADDED_TOKEN = "<|endoftext|>"
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 _FACTOR = 0x9E3779B97F4A7C15
 #: Words that are remembered, and places for them: a word whose place is taken is encoded anew.
@@ -67,6 +69,7 @@ class Tokenizer:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._line_end = ranks[b"\n"]
+        self._added = np.array([len(ranks)], np.uint32)
         factors = np.full(2 * BLOCK_CHARS, _FACTOR, np.uint64)
         factors[0] = 1
         self._powers = np.cumprod(factors)
@@ -140,9 +143,11 @@ class Tokenizer:
         return [found[a:b] for a, b in zip(edges[:-1], edges[1:])]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. Names of special tokens in a text are ordinary text."""
-        parts, owner = [], []
-        for k, text in enumerate(texts):
+        """The ids of each text. ``ADDED_TOKEN`` in a text is one id and parts the words around it."""
+        parts, owner, after_added = [], [], set()
+        for k, text in ((k, part) for k, text in enumerate(texts) for part in text.split(ADDED_TOKEN)):
+            if owner and owner[-1] == k:
+                after_added.add(len(parts))
             start = 0
             while len(text) - start > BLOCK_CHARS and (cut := _CUT.search(text, start + BLOCK_CHARS)):
                 parts.append(text[start : cut.start()])
@@ -154,8 +159,8 @@ class Tokenizer:
         start = size = 0
         for k, part in enumerate([*parts, ""]):
             if k == len(parts) or k > start and size + len(part) > BLOCK_CHARS:
-                for own, ids in zip(owner[start:k], self._encode(parts[start:k])):
-                    found[own].append(ids)
+                for at, ids in enumerate(self._encode(parts[start:k]), start):
+                    found[owner[at]] += [self._added, ids] if at in after_added else [ids]
                 start, size = k, 0
             size += len(part)
         return [ids[0] if len(ids) == 1 else np.concatenate(ids) for ids in found]

@@ -19,9 +19,7 @@ SIGNS = [*"ab  \n\t'stredlvm.,!12", "é", "漢", "٣", "\x1c", "\x85", "\u2003",
 
 @pytest.fixture(scope="module")
 def full():
-    own = FullTokenizer.from_file(os.path.join(os.path.dirname(ranks_file()), "byte_bpe_50k.json"))
-    own.encode_special_tokens = True
-    return own
+    return FullTokenizer.from_file(os.path.join(os.path.dirname(ranks_file()), "byte_bpe_50k.json"))
 
 
 def test_ids_are_those_of_the_full_tokenizer(full, monkeypatch):

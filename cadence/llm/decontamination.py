@@ -3,7 +3,8 @@
 Runs of words are hashed through fixed masks that leave out some positions (spaced seeds), so
 a run still matches when the words at those positions were replaced. A mask's hashes of the
 benchmark are looked up for every position of every document. Around each hit the two texts
-are laid side by side, and the hit counts if most words of a stretch of the passage agree.
+are laid side by side, and the hit counts if most words of a stretch of the passage agree, or
+all words of a shorter run. Passages shorter than the masks are looked up as a whole.
 
 Only column expressions are used: hashing, lookup and comparison run inside one stage, and
 nothing but the found pairs is shuffled.
@@ -23,13 +24,18 @@ from cadence.llm.storage import settle
 MASKS = ("1110111", "11011011", "1111110")
 #: The stretch of a passage that is compared, and the share of its words that must agree.
 STRETCH, AGREE = 20, 0.8
+#: So many words in a row that all agree are enough, whatever stands around them.
+EXACT_RUN = 13
+#: Letters of scripts without spaces (Thai, Lao, Burmese, Khmer, Japanese, Chinese): each is a word.
+_UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 #: Hashes of the benchmark that are broadcast at once; more go in further passes.
 BROADCAST_ROWS = 1_000_000
 
 
 def plain_words(text: Column) -> Column:
-    """The words of a text in lower case, without punctuation; none for null."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    """The words of a text in lower case, without punctuation; none for null. In scripts without
+    spaces every letter is a word."""
+    words = F.split(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _UNSPACED, " $1 "), r"[^\p{L}\p{N}]+")
     return F.array_remove(words, "")
 
 
@@ -41,8 +47,8 @@ def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
         "*", F.explode(F.sequence(F.lit(0), F.size("words") - shortest)).alias("at"))
     seeds = [
         F.when(F.col("at") + len(mask) <= F.size("words"),
-               F.xxhash64(F.lit(number), *[F.get("words", F.col("at") + k) for k, sign in enumerate(mask) if sign == "1"]))
-        for number, mask in enumerate(masks)
+               F.xxhash64(F.lit(int("1" + mask, 2)), *[F.get("words", F.col("at") + k) for k, sign in enumerate(mask) if sign == "1"]))
+        for mask in masks
     ]
     return placed.select("*", F.explode(F.array(*seeds)).alias("seed")).where("seed IS NOT NULL")
 
@@ -55,15 +61,18 @@ def benchmark_overlaps(
     the text), item_id, agreement (the largest share of agreeing words in a stretch) and
     word_start (where in the document's words that stretch begins, at its first occurrence).
 
-    ``docs`` has doc_id and text, ``benchmark`` item_id and text. Items of fewer words than the
-    shortest mask are common phrases and aren't searched; the same goes for empty and null
-    texts. Items that say the same are all reported. Repeated rows give one pair.
+    ``docs`` has doc_id and text, ``benchmark`` item_id and text. A run of ``EXACT_RUN`` equal words
+    is enough for a pair, whose agreement may then be under ``agree``. Items of fewer words than
+    the shortest mask are found by all their words in a row; empty and null texts aren't searched. Items that say the same are all reported. Repeated rows give one pair.
     """
     items = settle(benchmark.select("item_id", plain_words(F.col("text")).alias("words")).distinct(), "items")
     passages = settle(items.select(F.xxhash64("words").alias("passage"), "words").distinct(), "passages")
-    seeds = settle(_seeds(passages, masks).select("seed", "passage", F.col("at").alias("item_at")).distinct(), "seeds")
+    size, shortest = F.size("words"), min(map(len, masks))
+    short = [r.n for r in passages.where((size > 0) & (size < shortest)).select(size.alias("n")).distinct().orderBy("n").collect()]
+    own_seeds = [_seeds(passages.where(size >= shortest), masks), *(_seeds(passages.where(size == n), ("1" * n,)) for n in short)]
+    seeds = settle(functools.reduce(DataFrame.union, own_seeds).select("seed", "passage", F.col("at").alias("item_at")).distinct(), "seeds")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), plain_words(F.col("text")).alias("words"))
-    positions = _seeds(texts, masks)
+    positions = _seeds(texts, (*masks, *("1" * n for n in short)))
     passes = max(1, math.ceil(seeds.count() / broadcast_rows))
     found = []
     for number in range(passes):
@@ -72,13 +81,15 @@ def benchmark_overlaps(
             F.broadcast(passages.where(own).withColumnRenamed("words", "item_words")), "passage")
         length = F.least(F.size("item_words"), F.lit(stretch))
         first = F.greatest(F.lit(0), F.least(F.col("item_at") - F.floor((length - len(masks[0])) / 2).cast("int"), F.size("item_words") - length))
-        hits = hits.select("doc_id", "text_key", "passage", "words", "item_words", length.alias("length"),
+        run = (F.col("item_at") + EXACT_RUN <= F.size("item_words")) & (
+            F.slice("item_words", F.col("item_at") + 1, EXACT_RUN) == F.slice("words", F.col("at") + 1, EXACT_RUN))
+        hits = hits.select("doc_id", "text_key", "passage", run.alias("run"), "words", "item_words", length.alias("length"),
                            first.alias("first"), (F.col("at") - F.col("item_at")).alias("shift"))
         same = F.filter(F.sequence("first", F.col("first") + F.col("length") - 1),
                         lambda k: F.get("item_words", k) == F.when(k + F.col("shift") >= 0, F.get("words", k + F.col("shift"))))
-        found.append(hits.select("doc_id", "text_key", "passage", (F.size(same) / F.col("length")).alias("agreement"),
+        found.append(hits.select("doc_id", "text_key", "passage", "run", (F.size(same) / F.col("length")).alias("agreement"),
                                  F.greatest(F.lit(0), F.col("first") + F.col("shift")).alias("start")))
-    pairs = functools.reduce(DataFrame.union, found).where(F.col("agreement") >= agree)
+    pairs = functools.reduce(DataFrame.union, found).where((F.col("agreement") >= agree) | F.col("run"))
     best = pairs.groupBy("doc_id", "text_key", "passage").agg(
         F.max(F.struct("agreement", (-F.col("start")).alias("start"))).alias("best"))
     names = items.select("item_id", F.xxhash64("words").alias("passage"))

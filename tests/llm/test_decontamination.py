@@ -35,3 +35,14 @@ def test_passages_with_exchanged_words(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [*range(40, 60), 90, 91, 92]
     assert decontamination.benchmark_overlaps(table.limit(0), benchmark).count() == 0
     assert decontamination.benchmark_overlaps(table, benchmark.limit(0)).count() == 0
+
+
+def test_short_quotes_and_short_items(spark):
+    item = [f"w{k}" for k in range(40)]
+    chinese = "长江是亚洲最长的河流它流经多少个省"
+    benchmark = spark.createDataFrame([(0, " ".join(item)), (1, "Capital of Peru?"), (2, chinese), (3, "")], "item_id long, text string")
+    docs = [
+        (0, "so " * 30 + " ".join(item[9:22]) + " and" * 30), (1, " ".join(item[9:21])), (2, "The capital of Peru is Lima."),
+        (3, "The capital of a Peru"), (4, "请问" + chinese + "呢"), (5, "长江"), (6, None)]
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (2, 1), (4, 2)]

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm import (
-    archives, chat, decontamination, packing, quality_model, quality_rules, shards, simhash, toxicity, url_filter,
+    alignment, archives, chat, decontamination, licenses, packing, quality_model, quality_rules, shards, simhash, toxicity,
+    url_filter, whitening,
 )
 from cadence.tables import read_table
 
@@ -112,3 +113,33 @@ def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = shards.with_shards(docs, ["doc_id", *digests], SHARDS).drop(*digests)
     return shards.write_shards(placed).withColumns(digests).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its 32 principal components, one row for each.
+
+    Entries are whole sixty-fourths, moved to be positive, so that ``deviation`` is exact: the
+    squared distance from the mean, times the square of how many vectors there are. It is null
+    where that exceeds a long, as it can with more than some ten million vectors.
+    """
+    rows = whitening.finite_vectors(read_table(spark, tables_dir, "embeddings"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    whitened, learned = whitening.whiten(rows.select("vec_id", whole.alias("embedding")))
+    totals = F.array(*[F.lit(int(total)) for total in learned.totals]).cast("array<long>")
+    away = F.zip_with("vector", totals, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(learned.count)), total))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, c: F.try_add(total, F.try_multiply(c, c)))
+    shares = F.array(*[F.lit(float(v / learned.whole_variance)) for v in learned.variances]).cast("array<double>")
+    return whitened.select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"), F.lit(learned.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(whitening.identity_error(whitened, learned)).alias("identity_error"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary cover every document together."""
+    return alignment.aligned_documents(
+        read_table(spark, tables_dir, "documents"), ranks_file(), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))

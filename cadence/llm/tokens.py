@@ -2,7 +2,9 @@
 
 A byte-pair vocabulary encodes each word of a text on its own, and words repeat. So the words
 are found for many texts at once in numpy, their ids are looked up by a 64-bit hash, and only
-words not met before go to ``tiktoken``. The split is that of the vocabulary's own pattern::
+words not met before go to ``tiktoken``. A word found by its hash is compared letter by letter
+with the one remembered, so words of equal hashes keep their own ids. The split is that of the
+vocabulary's own pattern::
 
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 """
@@ -25,6 +27,8 @@ _FACTOR = 0x9E3779B97F4A7C15
 _WORDS, _PLACE_BITS = 1 << 19, 21
 #: Texts are taken together up to so many characters; longer ones are cut between words.
 BLOCK_CHARS = 1 << 18
+#: Longer words are encoded anew each time.
+_LONGEST = 64
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 
 
@@ -61,6 +65,35 @@ def word_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return starts
 
 
+class _Parts:
+    """Arrays of different lengths, end to end, that grows at its end and can be cut there."""
+
+    def __init__(self, kind: type):
+        self._values, self.ends = np.zeros(1 << 16, kind), np.zeros(1, np.int64)
+
+    def __len__(self) -> int:
+        return len(self.ends) - 1
+
+    def add(self, values: np.ndarray, counts: np.ndarray) -> None:
+        start, end = int(self.ends[-1]), int(self.ends[-1]) + len(values)
+        if end > len(self._values):
+            self._values = np.concatenate([self._values[:start], np.zeros(end, self._values.dtype)])
+        self._values[start:end] = values
+        self.ends = np.concatenate([self.ends, start + np.cumsum(counts)])
+
+    def cut(self, size: int) -> None:
+        self.ends = self.ends[: size + 1]
+
+    def sizes(self, which: np.ndarray) -> np.ndarray:
+        return self.ends[which + 1] - self.ends[which]
+
+    def take(self, which: np.ndarray) -> np.ndarray:
+        """The chosen arrays end to end."""
+        sizes = self.sizes(which)
+        before = np.cumsum(sizes) - sizes
+        return self._values[np.repeat(self.ends[which] - before, sizes) + np.arange(int(sizes.sum()))]
+
+
 class Tokenizer:
     """Encodes texts with the ranks in ``ranks_file`` (lines of base64 bytes and a rank)."""
 
@@ -70,6 +103,10 @@ class Tokenizer:
         self._encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._line_end = ranks[b"\n"]
         self._added = np.array([len(ranks)], np.uint32)
+        #: How many bytes each id stands for.
+        self.sizes = np.zeros(len(ranks) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
+        self.sizes[-1] = len(ADDED_TOKEN)
         factors = np.full(2 * BLOCK_CHARS, _FACTOR, np.uint64)
         factors[0] = 1
         self._powers = np.cumprod(factors)
@@ -77,8 +114,7 @@ class Tokenizer:
         self._inverse = np.cumprod(factors)
         self._names = np.zeros(1 << _PLACE_BITS, np.uint64)
         self._word_at = np.zeros(1 << _PLACE_BITS, np.int32)
-        self._ids = np.zeros(0, np.uint32)
-        self._ends = np.zeros(1, np.int64)
+        self._ids, self._letters = _Parts(np.uint32), _Parts(np.uint32)
 
     def _hashes(self, points: np.ndarray, ends: np.ndarray) -> np.ndarray:
         if len(points) > len(self._powers):  # one word longer than a block
@@ -118,34 +154,53 @@ class Tokenizer:
         text_starts = np.cumsum([0, *map(len, texts)])
         starts = np.flatnonzero(word_starts(points, text_starts))
         ends = np.append(starts, len(points))
+        sizes = np.diff(ends)
         names = self._hashes(points, ends)
         places = (names >> np.uint64(64 - _PLACE_BITS)).astype(np.int64)
-        new = np.flatnonzero(self._names[places] != names)
         word = self._word_at[places].astype(np.int64)
-        ids, all_ends = self._ids, self._ends
+        known = len(self._ids)
+
+        def learn(at: np.ndarray) -> None:
+            found = self._new_words([joined[a:b] for a, b in zip(ends[at].tolist(), ends[at + 1].tolist())])
+            self._ids.add(*found)
+            self._letters.add(np.concatenate([points[a:b] for a, b in zip(ends[at].tolist(), ends[at + 1].tolist())]), sizes[at])
+
+        new = np.flatnonzero(self._names[places] != names)
+        kept = 0
         if len(new):
             _, at, which = np.unique(names[new], return_index=True, return_inverse=True)
-            some = new[at]
-            found, counts = self._new_words([joined[a:b] for a, b in zip(ends[some].tolist(), ends[some + 1].tolist())])
-            word[new] = len(all_ends) - 1 + which
-            ids = np.concatenate([ids, found])
-            all_ends = np.concatenate([all_ends, all_ends[-1] + np.cumsum(counts)])
-            if len(self._ends) < _WORDS:
-                free = self._names[places[some]] == 0
+            short = sizes[new[at]] <= _LONGEST
+            order = np.argsort(~short, kind="stable")  # short words first: these can be remembered
+            some = new[at[order]]
+            learn(some)
+            word[new] = known + np.argsort(order)[which]
+            if known < _WORDS:
+                kept = int(short.sum())
+                free = np.flatnonzero(self._names[places[some[:kept]]] == 0)
+                # Two new words may want one place: the later one has it, with its own number.
                 self._word_at[places[some[free]]] = word[some[free]]
                 self._names[places[some[free]]] = names[some[free]]
-                # Two new words may want one place: the later one has it, with its own number.
-                self._ids, self._ends = ids, all_ends
-        counts = np.diff(all_ends)[word]
-        total = np.concatenate([[0], np.cumsum(counts)])
-        found = ids[np.repeat(all_ends[word] - total[:-1], counts) + np.arange(total[-1])]
+        differs = self._letters.sizes(word) != sizes
+        same = np.flatnonzero(~differs)
+        off = self._letters.take(word[same]) != (points if len(same) == len(sizes) else points[np.repeat(~differs, sizes)])
+        if off.any():
+            differs[same[np.searchsorted(np.cumsum(sizes[same]), np.flatnonzero(off), "right")]] = True
+        if differs.any():  # other words of the same hash
+            wrong = np.flatnonzero(differs)
+            word[wrong] = len(self._ids) + np.arange(len(wrong))
+            learn(wrong)
+        found = self._ids.take(word)
+        total = np.concatenate([[0], np.cumsum(self._ids.sizes(word))])
+        self._ids.cut(known + kept)
+        self._letters.cut(known + kept)
         edges = total[np.searchsorted(starts, text_starts)]
         return [found[a:b] for a, b in zip(edges[:-1], edges[1:])]
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. ``ADDED_TOKEN`` in a text is one id and parts the words around it."""
+    def encode(self, texts: list[str], added: bool = True) -> list[np.ndarray]:
+        """The ids of each text. ``ADDED_TOKEN`` in a text is one id and parts the words around it;
+        without ``added`` it is plain text."""
         parts, owner, after_added = [], [], set()
-        for k, text in ((k, part) for k, text in enumerate(texts) for part in text.split(ADDED_TOKEN)):
+        for k, text in ((k, part) for k, text in enumerate(texts) for part in (text.split(ADDED_TOKEN) if added else [text])):
             if owner and owner[-1] == k:
                 after_added.add(len(parts))
             start = 0

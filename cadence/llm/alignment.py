@@ -16,8 +16,8 @@ from __future__ import annotations
 import functools
 import hashlib
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.storage import settle
-from cadence.llm.tokens import tokenizer
+from cadence.llm.tokens import Tokenizer, tokenizer
 
 #: Linked pairs whose counts are sent to every task at most, 17 bytes each.
 FREQUENT_PAIRS = 2_000_000
@@ -56,52 +56,69 @@ def _pieces(model_file: str) -> PieceVocabulary:
     return PieceVocabulary(model_file)
 
 
-def shared_cuts(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
+def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where both sides end a token: the positions of these tokens in ``a_ends`` and ``b_ends``,
-    in order. Both rise and end at the same offset."""
-    cuts = []
-    todo = [(0, len(a_ends), 0, len(b_ends))] if a_ends else []
-    while todo:
-        a_from, a_to, b_from, b_to = todo.pop()
-        last = a_to - 1
-        # Both halves end at shared cuts themselves, so only the tokens before the last are searched.
-        middle, found = (a_from + last) // 2, None
-        for step in range(last - a_from):
-            at = middle + (step + 1 >> 1) * (-1 if step & 1 else 1)
-            place = bisect_left(b_ends, a_ends[at], b_from, b_to)
-            if b_ends[place] == a_ends[at]:
-                found = at, place
-                break
-        if found is None:
-            cuts.append((last, b_to - 1))
-        else:
-            at, place = found
-            todo += [(at + 1, a_to, place + 1, b_to), (a_from, at + 1, b_from, place + 1)]
-    return cuts
-
-
-def group_text(a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> str:
-    """Groups as text: ids separated by commas, the two sides by ``|`` and groups by ``;``."""
-    if not len(a_cuts):
-        return ""
-    a_signs, b_signs = np.full(len(a_ids), ",", object), np.full(len(b_ids), ",", object)
-    a_signs[a_cuts], b_signs[b_cuts] = "|", ";"
-    a_sizes, b_sizes = np.diff(a_cuts, prepend=-1), np.diff(b_cuts, prepend=-1)
-    out = np.empty((len(a_ids) + len(b_ids), 2), object)
-    a_places = np.arange(len(a_ids)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)
-    b_places = np.arange(len(b_ids)) + np.repeat(np.cumsum(a_sizes), b_sizes)
-    out[a_places, 0], out[a_places, 1] = _decimals(a_ids), a_signs
-    out[b_places, 0], out[b_places, 1] = _decimals(b_ids), b_signs
-    return "".join(out.ravel().tolist())[:-1]
+    in order. Both rise and end at the same offset.
+
+    All intervals of one depth are halved at once. An interval ends at a shared cut, so only the
+    tokens before its last are tried, those nearest to the middle first.
+    """
+    cut = np.zeros(len(a_ends), bool)
+    cut[-1:] = True
+    first, last = (np.array([0]), np.array([len(a_ends) - 1])) if len(a_ends) > 1 else (np.zeros(0, int), np.zeros(0, int))
+    while len(first):
+        halves, step = [], 0
+        while len(first):
+            at = (first + last) // 2 + (step + 1 >> 1) * (-1 if step & 1 else 1)
+            shared = b_ends[np.searchsorted(b_ends, a_ends[at])] == a_ends[at]
+            cut[at[shared]] = True
+            halves += [(first[shared], at[shared]), (at[shared] + 1, last[shared])]
+            step += 1
+            left = ~shared & (step < last - first)
+            first, last = first[left], last[left]
+        first, last = (np.concatenate(side) for side in zip(*halves))
+        first, last = first[first < last], last[first < last]
+    a_cuts = np.flatnonzero(cut)
+    return a_cuts, np.searchsorted(b_ends, a_ends[a_cuts])
 
 
 @functools.cache
-def _decimal_table(size: int) -> np.ndarray:
-    return np.array([str(k) for k in range(size)], object)
+def _signed(sign: str, size: int) -> np.ndarray:
+    return np.array([f"{k}{sign}" for k in range(size)], object)
 
 
-def _decimals(ids: np.ndarray) -> np.ndarray:
-    return _decimal_table(1 << int(ids.max()).bit_length())[ids]
+def signed_ids(a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> np.ndarray:
+    """The ids of both sides as text, group by group. Each has a sign after it: ``|`` between
+    the sides, ``;`` after a group, and a comma elsewhere."""
+    size = 1 << 16  # both vocabularies are smaller
+    a_sizes, b_sizes = np.diff(a_cuts, prepend=-1), np.diff(b_cuts, prepend=-1)
+    a_places = np.arange(len(a_ids)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)
+    b_places = np.arange(len(b_ids)) + np.repeat(np.cumsum(a_sizes), b_sizes)
+    out = np.empty(len(a_ids) + len(b_ids), object)
+    out[a_places], out[b_places] = _signed(",", size)[a_ids], _signed(",", size)[b_ids]
+    out[a_places[a_cuts]], out[b_places[b_cuts]] = _signed("|", size)[a_ids[a_cuts]], _signed(";", size)[b_ids[b_cuts]]
+    return out
+
+
+def _aligned(texts: list[str], words: Tokenizer, pieces: PieceVocabulary) -> list[tuple]:
+    """The row of each text. All texts are laid end to end, where each end is a shared cut."""
+    a_all = words.encode([" " + t if t else t for t in texts], added=False)
+    b_all = [pieces.model.encode(t, num_threads=1) for t in texts]
+    for k, text in enumerate(texts):
+        if not text or b"".join(map(pieces.bytes_of.__getitem__, b_all[k])) != b" " + text.encode():
+            a_all[k], b_all[k] = np.zeros(0, np.int64), []
+    a_ids, b_ids = np.concatenate(a_all).astype(np.int64), np.fromiter(chain.from_iterable(b_all), np.int64)
+    a_edges, b_edges = (np.cumsum([0, *map(len, side)]) for side in (a_all, b_all))
+    a_cuts, b_cuts = shared_cuts(np.cumsum(words.sizes[a_ids]), np.cumsum(pieces.sizes[b_ids]))
+    parts = signed_ids(a_ids, b_ids, a_cuts, b_cuts).tolist()
+    links = np.column_stack([a_ids[a_cuts], b_ids[b_cuts]]).astype("<u4")
+    groups = np.searchsorted(a_cuts, a_edges)
+    rows = []
+    for k in range(len(texts)):
+        text = "".join(parts[a_edges[k] + b_edges[k] : a_edges[k + 1] + b_edges[k + 1]])[:-1]
+        rows.append((len(a_all[k]), len(b_all[k]), int(groups[k + 1] - groups[k]), text and hashlib.sha256(text.encode()).hexdigest(),
+                     links[groups[k] : groups[k + 1]].tobytes()))
+    return rows
 
 
 def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
@@ -119,19 +136,8 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame
         words, pieces = tokenizer(ranks_file), _pieces(model_file)
         for batch in batches:
             for k in range(0, len(batch), _TEXTS):
-                part, rows = batch.slice(k, _TEXTS), []
-                texts = [t.as_py() or "" for t in part["text"]]
-                for text, a_ids in zip(texts, words.encode([" " + t if t else t for t in texts], added=False)):
-                    b_ids = np.array(pieces.model.encode(text, num_threads=1), np.int64)
-                    whole = (" " + text).encode()
-                    if not text or b"".join(map(pieces.bytes_of.__getitem__, b_ids.tolist())) != whole:
-                        rows.append((0, 0, 0, "", b""))
-                        continue
-                    a_ends, b_ends = np.cumsum(words.sizes[a_ids]), np.cumsum(pieces.sizes[b_ids])
-                    a_cuts, b_cuts = np.array(shared_cuts(a_ends.tolist(), b_ends.tolist()), np.int64).T
-                    digest = hashlib.sha256(group_text(a_ids, b_ids, a_cuts, b_cuts).encode()).hexdigest()
-                    links = np.column_stack([a_ids[a_cuts], b_ids[b_cuts]]).astype("<u4").tobytes()
-                    rows.append((len(a_ids), len(b_ids), len(a_cuts), digest, links))
+                part = batch.slice(k, _TEXTS)
+                rows = _aligned([t.as_py() or "" for t in part["text"]], words, pieces)
                 columns = [part["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 3, pa.string(), pa.binary())))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 

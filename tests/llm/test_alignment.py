@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 import sentencepiece
 import tokenizers
@@ -22,8 +23,10 @@ def test_cuts_are_all_common_ends(seed):
     chance = random.Random(seed)
     total = chance.randrange(1, 200)
     a, b = (sorted({*chance.sample(range(1, total + 1), chance.randrange(total // 2 + 1)), total}) for _ in range(2))
-    assert alignment.shared_cuts(a, b) == [(a.index(end), b.index(end)) for end in sorted({*a} & {*b})]
-    assert alignment.shared_cuts([], []) == []
+    both = sorted({*a} & {*b})
+    found = alignment.shared_cuts(np.array(a), np.array(b))
+    assert [side.tolist() for side in found] == [[side.index(end) for end in both] for side in (a, b)]
+    assert not len(alignment.shared_cuts(np.zeros(0), np.zeros(0))[0])
 
 
 def plain_alignment(text, words, pieces):

@@ -9,7 +9,9 @@ into one sequence, and the program asks how often to use each so that all length
 with the fewest sequences. Multiplicative weights find the solution: every length has a price
 that falls as it gets covered, a knapsack dynamic program finds the configuration that is worth
 most at these prices, and that one is used next. Its fractions are rounded down, and best fit
-places what that leaves. Spark then numbers the pieces of each length and looks up their places.
+places what that leaves. Pieces of a length are numbered task by task and look up their places by
+these numbers, so that the token ids move only once, to their sequences. Until then an id takes
+two bytes.
 """
 
 from __future__ import annotations
@@ -20,17 +22,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.llm.storage import settle
 from cadence.llm.tokens import tokenizer
-from cadence.operators.ordering import number_rows
+from cadence.operators.joins import broadcast_if_small
 
 SEQUENCE = 2048
 CLOSING_ID = 0
 PRICE_ROUNDS = 300
-_PIECES = "doc_id {}, piece int, start long, length long, ids_crc32 long"
+_PIECES = "doc_id {}, piece int, start long, length long, task int, number long, ids binary"
 
 
 def piece_bounds(total: int, most: int) -> list[tuple[int, int]]:
@@ -39,34 +42,32 @@ def piece_bounds(total: int, most: int) -> list[tuple[int, int]]:
     return [(0, first), *((at, most) for at in range(first, total, most))]
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
-    """Tokenize column ``text`` and cut: doc_id, piece, start, length, ids_crc32 and, on
-    request, ids. Null and empty texts are one piece, the closing token alone.
+def token_pieces(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) -> DataFrame:
+    """Tokenize column ``text`` and cut: doc_id, piece, start, length and ids (two bytes each), and
+    which piece of its length in which task it is (number, from 0, and task). Null and empty texts
+    are one piece, the closing token alone.
 
-    ``ranks_file`` must be readable at that path on every executor.
+    Store the result before use: another run may deal the documents to other tasks. ``ranks_file``
+    must be readable at that path on every executor.
     """
-    schema = _PIECES.format(docs.schema["doc_id"].dataType.simpleString()) + ", ids array<int>" * with_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = tokenizer(ranks_file)
+        own, seen, task = tokenizer(ranks_file), [0] * (sequence + 1), TaskContext.get().partitionId()
         for batch in batches:
             for k in range(0, len(batch), 256):
                 part, rows, kept = batch.slice(k, 256), [], []
                 for at, ids in enumerate(own.encode([t.as_py() or "" for t in part["text"]])):
-                    ids = np.append(ids, np.uint32(CLOSING_ID)).astype("<u4")
+                    ids = np.append(ids, np.uint32(CLOSING_ID)).astype("<u2")
                     for piece, (start, length) in enumerate(piece_bounds(len(ids), sequence)):
-                        own_ids = ids[start : start + length]
-                        rows.append((at, piece, start, length, zlib.crc32(own_ids.tobytes())))
-                        if with_ids:
-                            kept.append(own_ids.astype(np.int32))
-                at, piece, *rest = np.array(rows, np.int64).T
-                columns = [part["doc_id"].take(pa.array(at)), pa.array(piece.astype(np.int32)), *map(pa.array, rest)]
-                if with_ids:
-                    columns.append(pa.array(kept, pa.list_(pa.int32())))
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(columns)]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                        rows.append((at, piece, start, length, task, seen[length]))
+                        seen[length] += 1
+                        kept.append(ids[start : start + length].tobytes())
+                at, piece, start, length, tasks, number = np.array(rows, np.int64).T
+                columns = [part["doc_id"].take(pa.array(at)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length),
+                           pa.array(tasks.astype(np.int32)), pa.array(number), pa.array(kept, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "task", "number", "ids"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return docs.select("doc_id", "text").mapInArrow(cut, _PIECES.format(docs.schema["doc_id"].dataType.simpleString()))
 
 
 def best_configuration(prices: np.ndarray) -> list[int]:
@@ -184,48 +185,48 @@ class Places:
 
 
 def pack(pieces: DataFrame, sequence: int = SEQUENCE, rounds: int = PRICE_ROUNDS) -> DataFrame:
-    """``pieces`` (doc_id, piece, start, length up to ``sequence``, ...) with sequence_id and offset.
+    """``pieces`` as ``token_pieces`` makes them, with sequence_id and offset instead of task and
+    number.
 
-    Every piece gets a place; pieces in a sequence follow each other from offset 0. Rows may
-    repeat: each gets a place of its own. An empty table stays empty.
+    Every piece gets a place; pieces in a sequence follow each other from offset 0. An empty
+    table stays empty.
     """
-    spark, rows = pieces.sparkSession, pieces.drop("sequence_id", "offset")
+    by_task = settle(pieces.groupBy("length", "task").agg(F.count("*").alias("n")), "lengths")
     counts = np.zeros(sequence + 1, np.int64)
-    for length, n in pieces.groupBy("length").count().collect():
+    for length, n in by_task.groupBy("length").agg(F.sum("n")).collect():
         counts[length] = n
-    places = spark.sparkContext.broadcast((Places.of(packing_plan(counts, rounds), sequence), np.cumsum(counts) - counts))
+    places = pieces.sparkSession.sparkContext.broadcast(Places.of(packing_plan(counts, rounds), sequence))
 
     def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
-        own, before = places.value
-        sizes = lengths.to_numpy()
-        found = own.find(sizes, numbers.to_numpy() - 1 - before[sizes])
+        found = places.value.find(lengths.to_numpy(), numbers.to_numpy())
         return pa.StructArray.from_arrays(list(map(pa.array, found)), ["sequence_id", "offset"])
 
-    order = [F.col(c).asc_nulls_first() for c in ("length", "doc_id", "piece", "start")]
-    numbered = number_rows(rows, order, name="_number")
-    found = numbered.withColumn("_place", F.arrow_udf(place, "sequence_id long, offset long")("length", "_number"))
-    return found.select(*rows.columns, "_place.sequence_id", "_place.offset")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = settle(by_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")), "before")
+    found = pieces.join(broadcast_if_small(before), ["length", "task"]).withColumn(
+        "_place", F.arrow_udf(place, "sequence_id long, offset long")("length", F.col("before") + F.col("number")))
+    return found.select(*[c for c in pieces.columns if c not in ("task", "number")], "_place.sequence_id", "_place.offset")
 
 
-def pack_documents(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE, with_ids: bool = False) -> DataFrame:
-    """Tokenize ``docs`` and give each piece its sequence and offset there.
+def pack_documents(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) -> DataFrame:
+    """Tokenize ``docs`` and give each piece its sequence and offset there. Rows may repeat: each
+    gets places of its own."""
+    return pack(settle(token_pieces(docs, ranks_file, sequence), "pieces"), sequence)
 
-    Places are found without the ids, which join them afterwards.
-    """
-    pieces = token_pieces(docs, ranks_file, sequence, with_ids)
-    if not with_ids:
-        return pack(settle(pieces, "pieces"), sequence)
-    pieces = settle(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
-    places = pack(pieces.drop("ids"), sequence).select("_row", "sequence_id", "offset")
-    return pieces.join(places, "_row").drop("_row")
+
+def _numbers(ids: pa.Array) -> pa.Array:
+    sizes = [len(value.as_buffer()) // 2 for value in ids]
+    values = np.frombuffer(b"".join(value.as_py() for value in ids), "<u2").astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes], dtype=np.int32)), pa.array(values))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """The token ids of each sequence, from a packing made ``with_ids``: sequence_id, ids and
-    pieces, an array of offset, doc_id, piece, start and length."""
+    """The token ids of each sequence of a packing: sequence_id, ids and pieces, an array of
+    offset, doc_id, piece, start and length."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "ids", "doc_id", "piece", "start", "length")))
+    whole = F.aggregate("parts.ids", F.lit(b""), lambda together, ids: F.concat(together, ids))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
-        "sequence_id", F.flatten("parts.ids").alias("ids"),
+        "sequence_id", F.arrow_udf(_numbers, "array<int>")(whole).alias("ids"),
         F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
 
 
@@ -237,7 +238,7 @@ def _checksums(ids: pa.Array) -> pa.Array:
 def write_sequences(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) -> DataFrame:
     """Write the token sequences that hold ``docs`` and list the pieces that are read back:
     doc_id, piece, start, length, ids_crc32, sequence_id and offset."""
-    written = settle(sequences(pack_documents(docs, ranks_file, sequence, with_ids=True)), "sequences")
+    written = settle(sequences(pack_documents(docs, ranks_file, sequence)), "sequences")
     pieces = F.transform("pieces", lambda p: p.withField(
         "ids", F.slice(F.col("ids"), (p["offset"] + 1).cast("int"), p["length"].cast("int"))))
     return written.select("sequence_id", F.explode(pieces).alias("own")).select(

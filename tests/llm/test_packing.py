@@ -33,6 +33,17 @@ def test_ids_are_those_of_the_full_tokenizer(full, monkeypatch):
         assert [ids.tolist() for ids in own.encode(texts)] == wanted
 
 
+def test_words_of_equal_hashes_have_their_own_ids(full):
+    """Words put together like this have one polynomial hash, whatever its factor."""
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a
+    texts = [a, b, f"{b} {a} {b}", a]
+    own = tokens.Tokenizer(ranks_file())
+    for some in (texts, texts[::-1]):
+        assert [ids.tolist() for ids in own.encode(some)] == [e.ids for e in full.encode_batch(some, add_special_tokens=False)]
+
+
 @pytest.mark.parametrize("counts", [{}, {100: 1}, {1: 5}, {8: 3}, {5: 7, 3: 7, 2: 1}, {k: k % 7 + 20 for k in range(1, 101)}])
 def test_plan_holds_every_piece(counts):
     histogram = np.zeros(101, np.int64)
@@ -51,11 +62,12 @@ def test_packed_sequences_hold_the_documents(spark, full):
     texts = [None, "", "short text", "short text", "many words " * 900, "a longer text " * 20]
     rows = [(k if k else None, text, k) for k, text in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, offset long")
-    packed = packing.pack_documents(docs, ranks_file(), 256, with_ids=True)
+    packed = packing.pack_documents(docs, ranks_file(), 256)
     by_sequence, by_doc = defaultdict(list), defaultdict(list)
     for r in packed.collect():
-        by_sequence[r.sequence_id].append((r.offset, r.length, r.ids))
-        by_doc[r.doc_id].append((r.piece, r.start, r.ids))
+        ids = np.frombuffer(r.ids, "<u2").tolist()
+        by_sequence[r.sequence_id].append((r.offset, r.length, ids))
+        by_doc[r.doc_id].append((r.piece, r.start, ids))
     together = {r.sequence_id: r.ids for r in packing.sequences(packed).collect()}
     for sequence, parts in by_sequence.items():
         end = 0

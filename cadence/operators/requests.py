@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cadence.functions.dates import day_text_status
 
+#: Days of a request that are listed at once.
+PIECE_DAYS = 1000
+
 
 def validate_run_dates(requests: DataFrame) -> DataFrame:
     """Status of every request's run date: ok, bad_format, bad_month or bad_day."""
@@ -51,19 +54,22 @@ def requested_days(checked: DataFrame, lo: str, hi: str) -> DataFrame:
 def missing_days(requests: DataFrame, activity: DataFrame) -> DataFrame:
     """Per valid request (ok run date, num_days above 0), its days with no landed rows.
 
-    Requested days come from a per-request ``sequence`` exploded in place, so the work
-    spreads with the requests; the landed days are reduced to their distinct set before
-    the anti join.
+    A request is cut into pieces of ``PIECE_DAYS`` days first, and the pieces are dealt out
+    before their days are listed, so a very long request is the work of many tasks. Days after
+    9999-12-31, the last date Spark holds, are left out. The landed days are reduced to their
+    distinct set before the anti join.
     """
     valid = requests.where(
         (day_text_status("run_date") == "ok") & F.col("num_days").isNotNull() & (F.col("num_days") > 0)
     )
-    first = _first_day()
-    days = valid.select(
-        "request_id",
-        F.explode(
-            F.sequence(first, F.date_add(first, F.col("num_days") - 1), F.expr("INTERVAL 1 DAY"))
-        ).alias("missing_day"),
+    first, end = _first_day(), F.lit("9999-12-31").cast("date")
+    reach = F.least(F.col("num_days") - 1, F.datediff(end, first))
+    pieces = valid.select("request_id", first.alias("_first"), reach.alias("_reach")).select(
+        "request_id", "_first", "_reach", F.explode(F.sequence(F.lit(0), "_reach", F.lit(PIECE_DAYS))).alias("_at"))
+    days = pieces.repartition("request_id", "_at").select(
+        "request_id", F.explode(F.sequence(
+            F.date_add("_first", F.col("_at")), F.date_add("_first", F.least(F.col("_at") + PIECE_DAYS - 1, F.col("_reach"))),
+        )).alias("missing_day"),
     ).withColumn("_day_text", F.date_format("missing_day", "yyyy-MM-dd"))
     landed = activity.select(F.col("log_date").alias("_day_text")).distinct()
     return days.join(landed, on="_day_text", how="left_anti").select("request_id", "missing_day")

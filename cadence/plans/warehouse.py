@@ -25,6 +25,7 @@ from cadence.functions.dates import check_day_text, day_list
 from cadence.operators import activity, star
 from cadence.session import new_work_folder, path_exists
 from cadence.sources import landing, raw_logs
+from cadence.sources.day_tables import DayTable
 from cadence.tables import read_table, table_path
 
 DEFAULT_START = "2025-03-03"
@@ -49,6 +50,11 @@ def schema_folder(spark: SparkSession, root: str) -> str:
     return f"{root}/build_{build % 2}"
 
 
+def build_folders(root: str) -> list[str]:
+    """The two folders that builds under ``root`` take turns in."""
+    return [f"{root}/build_{k}" for k in range(2)]
+
+
 def write_star_schema(
     spark: SparkSession, landed: DataFrame, catalog: DataFrame, days: list[str], root: str
 ) -> DataFrame:
@@ -59,6 +65,7 @@ def write_star_schema(
     dims = write_dimensions(spark, loaded, folder)
     star.content_dimension(catalog).write.mode("overwrite").parquet(f"{folder}/dim_content")
     fact = star.encode_fact_keys(loaded, dims)
+    fact_table(folder).finish(spark)
     (
         fact.hint("rebalance", "log_date")
         .write.mode("overwrite")
@@ -77,7 +84,12 @@ def read_dimensions(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
     """The written fact with ``log_date`` as text (partition filters prune days)."""
-    return spark.read.schema(FACT_DDL).parquet(f"{schema_folder(spark, root)}/fact_logs")
+    return fact_table(schema_folder(spark, root)).read(spark)
+
+
+def fact_table(folder: str) -> DayTable:
+    """The fact of the build in ``folder`` as a table whose days can be replaced."""
+    return DayTable(f"{folder}/fact_logs", FACT_DDL)
 
 
 def decoded_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -261,7 +273,7 @@ def reland_day(
 
 
 def replace_fact_day(spark: SparkSession, landed: DataFrame, days: list[str], root: str, day: str) -> bool:
-    """Rewrite one day's partition of the fact, if the loaded rows still have the values of the
+    """Replace one day of the fact, which stays readable all the while, if the loaded rows still have the values of the
     written dimensions; otherwise change nothing and return False.
 
     Without new or vanished values every id stays the same, and so do all other days.
@@ -275,7 +287,7 @@ def replace_fact_day(spark: SparkSession, landed: DataFrame, days: list[str], ro
         return False
     if day in days:
         fact = star.encode_fact_keys(landed.where(F.col("log_date") == day), dims)
-        fact.drop("log_date").hint("rebalance").write.mode("overwrite").parquet(f"{folder}/fact_logs/log_date={day}")
+        fact_table(folder).replace(fact, [day])
     return True
 
 

@@ -63,18 +63,25 @@ def folders_matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.globStatus(hpath) or () if s.isDirectory())
 
 
+def has_success_mark(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to ``folder`` was completed."""
+    return path_exists(spark, f"{folder}/_SUCCESS")
+
+
 def has_data_file(spark: SparkSession, folder: str) -> bool:
-    """Whether a data file lies directly in ``folder``; hidden and marker files are none.
+    """Whether a data file lies directly in ``folder``; hidden and marker files are none."""
+    return first_data_file(spark, folder) is not None
 
-    The listing stops at the first one, however many there are.
-    """
+
+def first_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The name of a data file in ``folder``; the listing stops there, however many there are."""
     fs, hpath = hadoop_fs(spark, folder)
     entries = fs.listStatusIterator(hpath)
     while entries.hasNext():
         status = entries.next()
         if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+            return status.getPath().getName()
+    return None
 
 
 def move_partition_files(spark: SparkSession, source: str, target: str) -> None:

@@ -7,6 +7,8 @@ Null is an empty field and an empty string a pair of quotes, so every text stays
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,13 +28,20 @@ TEXT_CSV_OPTIONS = {
 EXTRACT_CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
+_REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 # What readers put for an empty field before they make it null; no text file can hold it.
 _EMPTY_FIELD = "\x00\x00empty field\x00\x00"
 
 
-def write_text_csv(df: DataFrame, path: str) -> None:
+#: Records in a CSV file. Their line ends may lie inside quotes, so a file is read by one task.
+RECORDS_PER_FILE = 100_000
+
+
+def write_text_csv(df: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write ``df`` as headed UTF-8 CSV, replacing the folder."""
-    df.write.mode("overwrite").options(**TEXT_CSV_OPTIONS, nullValue="", emptyValue='""').csv(path)
+    df.write.mode("overwrite").options(**TEXT_CSV_OPTIONS, nullValue="", emptyValue='""').option(
+        "maxRecordsPerFile", records_per_file).csv(path)
 
 
 def read_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -107,9 +116,26 @@ def split_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> tu
     """Records of the lines that are one complete JSON object, and all other lines as they are.
 
     Fields bind by name: a missing one, or one of another type, is null, and unknown ones are
-    ignored. Parsers stop where an object ends, so a line counts only if it also parses as the
-    single element of a list and as the value of a field; nothing can follow the object then.
+    ignored; of a name that occurs twice the last value counts. Parsers stop where an object
+    ends, so a line counts only if it also parses as the single element of a list and as the value
+    of a field; nothing can follow the object then.
     """
+    with _repeated_names_allowed(spark):
+        return _split_json_lines(spark, path, schema)
+
+
+@contextmanager
+def _repeated_names_allowed(spark: SparkSession):
+    """Expressions made meanwhile parse JSON objects that repeat a name."""
+    before = spark.conf.get(_REPEATED_NAMES)
+    spark.conf.set(_REPEATED_NAMES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_REPEATED_NAMES, before)
+
+
+def _split_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
     lines = spark.read.text(path, lineSep="\n").select("value")
     element = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
     field = F.try_parse_json(F.concat(F.lit('{"line":'), "value", F.lit("}")))

@@ -27,7 +27,7 @@ from cadence.functions.dates import event_date
 from cadence.operators.activity import PLAY, star_rows
 from cadence.operators.posts import FORUM_POSTS_SCHEMA, normalize_posts
 from cadence.session import hadoop_fs, move_partition_files, path_exists
-from cadence.sources.landing import read_landed
+from cadence.sources.landing import landed_table, read_landed
 from cadence.tables import ACTIVITY_SCHEMA
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -67,6 +67,7 @@ def _append_once(landed_root: str, staged_root: str):
             batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("log_date").parquet(f"{staged}/days")
             fs, mark = hadoop_fs(spark, f"{staged}/written")
             fs.create(mark).close()
+        landed_table(landed_root).finish(spark)
         move_partition_files(spark, f"{staged}/days", landed_root)
 
     return write

@@ -105,3 +105,11 @@ def test_relanding_a_changed_day_changes_only_that_day(spark, scratch_dir):
     counts = {r.log_date: r["count"] for r in landing.read_landed(spark, landed).groupBy("log_date").count().collect()}
     assert counts == {"2024-03-01": 1, "2024-03-02": 2}
     assert landing.land_days(spark, raw, landed, "2024-03-01", 0).count() == 0
+
+
+def test_text_zones_are_many_files_of_bounded_size(spark, scratch_dir):
+    rows = spark.range(25).selectExpr("CAST(id AS STRING) || '\n,' AS text").coalesce(1)
+    write_text_csv(rows, f"{scratch_dir}/zone", records_per_file=10)
+    found = read_text_csv(spark, f"{scratch_dir}/zone", rows.schema)
+    assert len(found.inputFiles()) == 3
+    assert sorted(found.collect()) == sorted(rows.collect())

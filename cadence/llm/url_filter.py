@@ -1,10 +1,12 @@
 """Judging URLs by hand-kept rules and by templates learned from labelled pages.
 
 The paths of every host form a tree of templates. Digits in a segment stand for any number,
-and segments too rare to say anything of their own become a wildcard. From the leaves up, a
-branch whose share of bad pages doesn't differ from its siblings' by more than chance is merged
-with them; one that does keeps a verdict of its own. A template is blocked when the share of
-bad pages among its labelled ones, smoothed towards the share among all pages, is too high.
+and segments too rare to say anything of their own become a wildcard. The tree grows level by
+level, as long as branches have enough pages. From the leaves up, a branch whose share of bad
+pages doesn't differ from its siblings' by more than chance is merged with them; one that does is
+split off with a verdict of its own and no longer counts for the branches above it. A template is
+blocked when the share of bad pages among its labelled ones, smoothed towards the share among all
+pages, is too high.
 
 Labels are counted per template before anything is shuffled, so a host with very many pages is
 no more work than others.
@@ -13,6 +15,7 @@ no more work than others.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +23,6 @@ from pyspark.sql import functions as F
 
 from cadence.llm.storage import settle
 
-DEPTH = 3
 #: Pages that a segment needs under its parent to stand for itself.
 MIN_PAGES = 20
 #: Standard deviations from the siblings' share at which a branch is kept apart.
@@ -36,8 +38,6 @@ SPAM_WORDS = (
     "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "xxx",
 )
 
-_LEVELS = [f"s{k}" for k in range(1, DEPTH + 1)]
-
 
 class Rule(NamedTuple):
     """``verdict`` (allow or block) for urls of ``host`` and its subdomains under ``path``."""
@@ -75,47 +75,59 @@ def names_spam(url: Column) -> Column:
     return F.concat_ws("/", *url_parts(url)).rlike(rf"(?i)(?<!\p{{L}})({'|'.join(SPAM_WORDS)})(?!\p{{L}})")
 
 
-def _segments(path: Column) -> list[Column]:
-    parts = F.split(F.regexp_replace(path, r"[0-9]+", "0"), "/")
-    return [F.coalesce(F.get(parts, F.lit(k)), F.lit("")) for k in range(1, DEPTH + 1)]
+def path_shape(path: Column) -> Column:
+    """The path with every number as 0 and without empty segments."""
+    return F.array_join(F.filter(F.split(F.regexp_replace(path, r"[0-9]+", "0"), "/"), lambda part: part != ""), "/")
+
+
+def _template_tree(pages: DataFrame) -> DataFrame:
+    """Every (host, shape) with its counts of pages, labelled and bad ones, and ``nodes``: the
+    templates it belongs to, from its host down. Each level of the tree is a step of its own."""
+    paths = settle(pages.groupBy("host", "shape").agg(
+        F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"),
+    ).withColumns({"nodes": F.array("host"), "segments": F.when(F.col("shape") != "", F.split("shape", "/")), "node": F.col("host")}), "paths")
+    for level in count():
+        # A path without ``node`` grows no further.
+        growing = paths.where(F.col("node").isNotNull() & (F.size("segments") > level)).withColumn("own", F.get("segments", F.lit(level)))
+        if growing.isEmpty():
+            return paths.drop("segments", "node")
+        common = settle(growing.groupBy("node", "own").agg(F.sum("pages").alias("n")).where(F.col("n") >= MIN_PAGES).select(
+            "node", "own", F.lit(True).alias("common")), "segments")
+        named = settle(growing.join(common, ["node", "own"], "left").select(
+            "host", "shape", F.concat_ws("/", "node", F.when(F.col("common"), F.col("own")).otherwise("*")).alias("next"), "pages"), "named")
+        large = settle(named.groupBy("next").agg((F.sum("pages") >= MIN_PAGES).alias("large")), "sizes")
+        steps = named.drop("pages").join(large, "next")
+        paths = settle(paths.join(steps, ["host", "shape"], "left").select(
+            "host", "shape", "pages", "labelled", "bad", "segments",
+            F.when(F.col("next").isNotNull(), F.concat("nodes", F.array("next"))).otherwise(F.col("nodes")).alias("nodes"),
+            F.when(F.col("large"), F.col("next")).alias("node")), "paths")
 
 
 def template_verdicts(pages: DataFrame) -> DataFrame:
-    """For every host and first segments in ``pages`` (host, s1, s2, s3, bad): the branch that
-    decides, as text, and its smoothed share of bad pages. ``bad`` is null for unlabelled pages."""
-    raw = [f"raw_{level}" for level in _LEVELS]
-    paths = settle(
-        pages.groupBy("host", *[F.col(level).alias(name) for level, name in zip(_LEVELS, raw)])
-        .agg(F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")), "paths")
-    for k, level in enumerate(_LEVELS):
-        above = ["host", *_LEVELS[:k]]
-        common = settle(paths.groupBy(*above, F.col(raw[k]).alias("own")).agg(F.sum("pages").alias("n")).where(
-            F.col("n") >= MIN_PAGES).select(*above, "own", F.lit(True).alias("common")), "segments")
-        paths = paths.withColumn("own", F.col(raw[k])).join(common, [*above, "own"], "left").withColumn(
-            level, F.when(F.col("common") | (F.col("own") == ""), F.col("own")).otherwise("*")).drop("own", "common")
-    templates = settle(paths, "templates")
-    counts = templates.agg(F.sum("labelled"), F.sum("bad")).first()
-    prior = (counts[1] or 0) / max(counts[0] or 0, 1)
-
-    for k in range(DEPTH, 0, -1):
-        branch, above = ["host", *_LEVELS[:k]], ["host", *_LEVELS[: k - 1]]
-        own = templates.groupBy(*branch).agg(F.sum("labelled").alias("own_labelled"), F.sum("bad").alias("own_bad"))
-        every = own.groupBy(*above).agg(F.sum("own_labelled").alias("all_labelled"), F.sum("own_bad").alias("all_bad"))
+    """For every host and path shape in ``pages`` (host, shape, bad): the branch that decides, as
+    text, and its smoothed share of bad pages. ``bad`` is null for unlabelled pages."""
+    paths = _template_tree(pages)
+    totals = paths.agg(F.sum("labelled"), F.sum("bad"), F.max(F.size("nodes"))).first()
+    prior, depth = (totals[1] or 0) / max(totals[0] or 0, 1), totals[2] or 1
+    paths = paths.withColumn("by", F.lit(None).cast("struct<branch:string,bad:bigint,labelled:bigint>"))
+    for level in range(depth - 1, 0, -1):
+        left = paths.where("by IS NULL").select(
+            F.get("nodes", F.lit(level)).alias("branch"), F.get("nodes", F.lit(level - 1)).alias("above"), "bad", "labelled").where("above IS NOT NULL")
+        own = left.groupBy("above", "branch").agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
+        own = settle(own, "branches")
+        every = own.groupBy("above").agg(F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad"))
         share = F.coalesce(F.try_divide("all_bad", "all_labelled"), F.lit(0.0))
-        off = F.abs(F.col("own_bad") - F.col("own_labelled") * share)
-        apart = off > APART * F.sqrt(F.greatest(F.col("own_labelled") * share * (1 - share), F.lit(1.0)))
-        compared = settle(own.join(every, above).select(
-            *branch, F.when(apart, F.struct(
-                F.concat_ws("/", *branch).alias("branch"), F.col("own_bad").alias("bad"), F.col("own_labelled").alias("labelled"),
-            )).alias(f"apart_{k}")), "branches")
-        templates = templates.join(compared, branch, "left")
-    hosts = settle(templates.groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")), "hosts")
-    hosts = hosts.select("host", F.struct(F.col("host").alias("branch"), "bad", "labelled").alias("whole"))
-    deciding = F.coalesce(*[F.col(f"apart_{k}") for k in range(DEPTH, 0, -1)], F.col("whole"))
-    decided = templates.join(hosts, "host").select("host", *raw, deciding.alias("by"))
-    return decided.select(
-        "host", *[F.col(name).alias(level) for level, name in zip(_LEVELS, raw)], F.col("by.branch").alias("branch"),
-        ((F.col("by.bad") + PRIOR_PAGES * prior) / (F.col("by.labelled") + PRIOR_PAGES)).alias("bad_share"))
+        off = F.abs(F.col("bad") - F.col("labelled") * share)
+        apart = off > APART * F.sqrt(F.greatest(F.col("labelled") * share * (1 - share), F.lit(1.0)))
+        split = own.where("branch IS NOT NULL").join(every, "above").where(apart).select(
+            "branch", F.struct("branch", "bad", "labelled").alias("new"))
+        paths = settle(paths.withColumn("branch", F.get("nodes", F.lit(level))).join(split, "branch", "left").withColumn(
+            "by", F.coalesce("by", "new")).drop("branch", "new"), "decided")
+    hosts = settle(paths.where("by IS NULL").groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")), "hosts")
+    whole = hosts.select("host", F.struct(F.col("host").alias("branch"), "bad", "labelled").alias("whole"))
+    decided = paths.join(whole, "host", "left").select("host", "shape", F.coalesce("by", "whole").alias("by"))
+    return decided.select("host", "shape", F.col("by.branch").alias("branch"),
+                          ((F.col("by.bad") + PRIOR_PAGES * prior) / (F.col("by.labelled") + PRIOR_PAGES)).alias("bad_share"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], bad: Column | None = None) -> DataFrame:
@@ -131,10 +143,10 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], bad: Column | None = Non
     rows = pages.select("page_id", host.alias("host"), path.alias("path"), known.alias("bad"))
     rows = rows.withColumn("listed", listed(F.col("host"), F.col("path"), rules))
     rows = settle(rows.select(
-        "page_id", "host", "path", "listed", *[s.alias(level) for s, level in zip(_segments(F.col("path")), _LEVELS)],
+        "page_id", "host", "path", "listed", path_shape(F.col("path")).alias("shape"),
         F.coalesce(F.col("listed.verdict") == "block", "bad").alias("bad")), "urls")
     verdicts = settle(template_verdicts(rows), "verdicts")
     own = F.when(F.col("bad_share") > MAX_BAD_SHARE, "block").otherwise("allow")
-    return rows.join(verdicts, ["host", *_LEVELS], "left").select(
+    return rows.join(verdicts, ["host", "shape"], "left").select(
         "page_id", "host", "path", F.col("listed.rule").alias("rule"),
         F.coalesce("listed.verdict", own).alias("verdict"), "branch", "bad_share")

@@ -49,3 +49,23 @@ def test_templates_of_spam_urls_are_blocked(spark, scratch_dir):
     pages.write.parquet(f"{scratch_dir}/pages.parquet")
     verdicts = {r.page_id: r.verdict for r in url_verdicts(spark, scratch_dir).collect()}
     assert {k for k, verdict in verdicts.items() if verdict == "block"} == set(range(61))
+
+
+def judged(spark, sections):
+    """The verdicts by section of made-up pages: (path before the page's number, pages, whether bad)."""
+    rows = [(f"https://site.org{path}{k}", bad) for path, n, bad in sections for k in range(n)]
+    pages = spark.createDataFrame([(k, url, bad) for k, (url, bad) in enumerate(rows)], "page_id long, url string, bad boolean")
+    verdicts = {}
+    for row in judge_urls(pages, (), F.col("bad")).collect():
+        verdicts.setdefault(row.path.rstrip("0123456789"), set()).add(row.verdict)
+    return verdicts
+
+
+def test_sections_below_the_third_level_are_told_apart(spark):
+    assert judged(spark, [("/a/b/c/spam/", 200, True), ("/a/b/c/news/", 200, False), ("/a/b/c/d/e/f/x", 30, None)]) == {
+        "/a/b/c/spam/": {"block"}, "/a/b/c/news/": {"allow"}, "/a/b/c/d/e/f/x": {"allow"}}
+
+
+def test_split_off_sections_do_not_count_for_the_rest(spark):
+    found = judged(spark, [("/win/", 600, True), ("/news/", 300, False), ("/docs/", 50, None), ("/docs/good/", 2, False), ("/", 3, None)])
+    assert found == {"/win/": {"block"}, "/news/": {"allow"}, "/docs/": {"allow"}, "/docs/good/": {"allow"}, "/": {"allow"}}

@@ -6,7 +6,7 @@ level, as long as branches have enough pages. From the leaves up, a branch whose
 pages doesn't differ from its siblings' by more than chance is merged with them; one that does is
 split off with a verdict of its own and no longer counts for the branches above it. A template is
 blocked when the share of bad pages among its labelled ones, smoothed towards the share among all
-pages, is too high.
+pages outside such split-off branches, is too high.
 
 Labels are counted per template before anything is shuffled, so a host with very many pages is
 no more work than others.
@@ -107,8 +107,7 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     """For every host and path shape in ``pages`` (host, shape, bad): the branch that decides, as
     text, and its smoothed share of bad pages. ``bad`` is null for unlabelled pages."""
     paths = _template_tree(pages)
-    totals = paths.agg(F.sum("labelled"), F.sum("bad"), F.max(F.size("nodes"))).first()
-    prior, depth = (totals[1] or 0) / max(totals[0] or 0, 1), totals[2] or 1
+    depth = paths.agg(F.max(F.size("nodes"))).first()[0] or 1
     paths = paths.withColumn("by", F.lit(None).cast("struct<branch:string,bad:bigint,labelled:bigint>"))
     for level in range(depth - 1, 0, -1):
         left = paths.where("by IS NULL").select(
@@ -124,6 +123,8 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
         paths = settle(paths.withColumn("branch", F.get("nodes", F.lit(level))).join(split, "branch", "left").withColumn(
             "by", F.coalesce("by", "new")).drop("branch", "new"), "decided")
     hosts = settle(paths.where("by IS NULL").groupBy("host").agg(F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled")), "hosts")
+    rest = hosts.agg(F.sum("bad"), F.sum("labelled")).first()
+    prior = (rest[0] or 0) / max(rest[1] or 0, 1)
     whole = hosts.select("host", F.struct(F.col("host").alias("branch"), "bad", "labelled").alias("whole"))
     decided = paths.join(whole, "host", "left").select("host", "shape", F.coalesce("by", "whole").alias("by"))
     return decided.select("host", "shape", F.col("by.branch").alias("branch"),

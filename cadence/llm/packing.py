@@ -211,7 +211,7 @@ def pack(pieces: DataFrame, sequence: int = SEQUENCE, rounds: int = PRICE_ROUNDS
 def pack_documents(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) -> DataFrame:
     """Tokenize ``docs`` and give each piece its sequence and offset there. Rows may repeat: each
     gets places of its own."""
-    return pack(settle(token_pieces(docs, ranks_file, sequence), "pieces"), sequence)
+    return pack(settle(token_pieces(docs, ranks_file, sequence), "pieces", "zstd"), sequence)
 
 
 def _numbers(ids: pa.Array) -> pa.Array:
@@ -238,7 +238,7 @@ def _checksums(ids: pa.Array) -> pa.Array:
 def write_sequences(docs: DataFrame, ranks_file: str, sequence: int = SEQUENCE) -> DataFrame:
     """Write the token sequences that hold ``docs`` and list the pieces that are read back:
     doc_id, piece, start, length, ids_crc32, sequence_id and offset."""
-    written = settle(sequences(pack_documents(docs, ranks_file, sequence)), "sequences")
+    written = settle(sequences(pack_documents(docs, ranks_file, sequence)), "sequences", "zstd")
     pieces = F.transform("pieces", lambda p: p.withField(
         "ids", F.slice(F.col("ids"), (p["offset"] + 1).cast("int"), p["length"].cast("int"))))
     return written.select("sequence_id", F.explode(pieces).alias("own")).select(

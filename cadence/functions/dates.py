@@ -30,6 +30,12 @@ def seconds_between(earliest: Column, latest: Column) -> Column:
     return F.timestamp_diff("SECOND", earliest, latest)
 
 
+def wall_clock_micros(ts: Column | str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a zoneless timestamp, in no time zone: no hour is skipped or repeated."""
+    seconds = F.unix_date(F.to_date(ts)).cast("long") * 86_400 + F.hour(ts) * 3_600 + F.minute(ts) * 60
+    return seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
 def epoch_seconds_to_utc_text(seconds: Column | str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` in UTC of epoch seconds, any fraction dropped.
 

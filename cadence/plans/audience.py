@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.dates import event_date
+from cadence.operators import sharing
 from cadence.session import new_work_folder, path_exists
 from cadence.sources.day_tables import DayTable
 from cadence.tables import read_table
@@ -102,3 +103,25 @@ at_risk AS (SELECT days, n_ended, CAST(sum(n) OVER (ORDER BY days DESC) AS BIGIN
 SELECT CAST(a.days AS INTEGER) AS days, a.n_at_risk, a.n_ended, product(1 - b.n_ended / b.n_at_risk) AS share_active
 FROM at_risk a JOIN at_risk b ON b.days <= a.days GROUP BY ALL
 """
+
+
+def shared_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listeners whose account plays on several devices at the same time, over the whole log."""
+    return sharing.shared_accounts(read_table(spark, tables_dir, "activity_log"))
+
+
+SHARED_ACCOUNTS_SQL = """
+WITH uses AS (
+    SELECT user_id, device, min(event_timestamp) AS t0, max(event_timestamp) AS t1 FROM activity_log
+    WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND device IS NOT NULL AND event_timestamp IS NOT NULL
+    GROUP BY user_id, session_id, device),
+moments AS (SELECT user_id, t0 AS t FROM uses UNION SELECT user_id, t1 FROM uses),
+spans AS (SELECT user_id, t, lead(t) OVER (PARTITION BY user_id ORDER BY t) AS t_next FROM moments),
+counted AS (
+    SELECT s.user_id, s.t, s.t_next, count(DISTINCT u.device) AS devices
+    FROM spans s JOIN uses u ON u.user_id = s.user_id AND u.t0 <= s.t AND u.t1 >= s.t_next
+    GROUP BY ALL)
+SELECT user_id, CAST(floor(sum(epoch_us(t_next) - epoch_us(t)) / 1000000) AS BIGINT) AS shared_seconds,
+       CAST(max(devices) AS INTEGER) AS max_devices
+FROM counted WHERE devices > 1 GROUP BY user_id
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import profiling as ops
 from cadence.operators.associations import associations
+from cadence.operators.drivers import drivers
 from cadence.tables import read_table
 
 ID_COLUMN = "employee_id"
@@ -58,6 +59,11 @@ def survey_associations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return associations(survey(spark, tables_dir))
 
 
+def survey_drivers(spark: SparkSession, tables_dir: str, target: str = "work_life_balance_rating") -> DataFrame:
+    """Which answers explain the ``target`` rating when all are considered together."""
+    return drivers(survey(spark, tables_dir), target)
+
+
 def value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per value of every text answer."""
     df = survey(spark, tables_dir)

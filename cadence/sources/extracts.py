@@ -1,4 +1,4 @@
-"""Profiles of headed CSV extracts whose columns and types nobody declared."""
+"""Headed CSV extracts whose columns and types nobody declared: typed tables and profiles of them."""
 
 from __future__ import annotations
 
@@ -16,10 +16,27 @@ _WHOLE = r"^-?[0-9]+\z"
 _DECIMAL = r"^-?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)\z"
 
 
-def read_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """All cells of an extract as text; empty and ``NaN`` ones are null."""
+#: Cells that tools which write tables put for a missing value.
+MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "n/a", "<NA>", "#N/A")
+
+
+def read_cells(spark: SparkSession, folder: str, missing: Sequence[str] = ("", "NaN")) -> DataFrame:
+    """All cells of an extract as text; those that equal a ``missing`` marker are null."""
     text = spark.read.options(**TEXT_CSV_OPTIONS, multiLine="true").csv(folder)
-    return text.select(*[F.when(~F.col(f"`{c}`").isin("", "NaN"), F.col(f"`{c}`")).alias(c) for c in text.columns])
+    return text.select(*[F.when(~F.col(f"`{c}`").isin(*missing), F.col(f"`{c}`")).alias(c) for c in text.columns])
+
+
+def read_csv_inferred(
+    spark: SparkSession, folder: str, index: bool = False, missing: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """The extract with every column in the type that ``column_types`` finds for it.
+
+    ``index`` drops a leading row-number column. Declare the schema of extracts that come again.
+    """
+    cells = read_cells(spark, folder, missing)
+    if index:
+        cells = cells.select(*[F.col(f"`{c}`") for c in cells.columns[1:]])
+    return cells.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in zip(cells.columns, column_types(cells))])
 
 
 def column_types(cells: DataFrame) -> list[str]:

@@ -57,56 +57,6 @@ def read_extract_csv(spark: SparkSession, path: str, schema: T.StructType, index
     return df.drop("_row_index") if index else df
 
 
-# Text that pandas-style readers treat as a missing value.
-MISSING_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "n/a", "<NA>", "#N/A")
-
-
-def read_csv_inferred(
-    spark: SparkSession, path: str, index: bool = False, missing_markers=MISSING_MARKERS
-) -> DataFrame:
-    """Read a headed, quoted CSV of unknown layout and infer column types.
-
-    Cells equal to a missing-value marker become null before inference, so a column of
-    numbers with 'NA' cells is still numeric. ``index`` drops a leading row-number
-    column. Inference is one distributed pass over all rows (one boolean per column and
-    type comes back); prefer declared schemas for recurring inputs.
-    """
-    text = spark.read.options(**EXTRACT_CSV_OPTIONS).option("multiLine", "true").csv(path)
-    if index:
-        text = text.drop(text.columns[0])
-    markers = list(missing_markers)
-    cleaned = text.select(*[
-        F.when(F.col(f"`{c}`").isin(markers), F.lit(None).cast("string")).otherwise(F.col(f"`{c}`")).alias(c)
-        for c in text.columns
-    ])
-    return infer_types(cleaned)
-
-
-def infer_types(df: DataFrame) -> DataFrame:
-    """Cast each text column to bigint, double or boolean when every value parses so."""
-    checks = []
-    for i, c in enumerate(df.columns):
-        col = F.col(f"`{c}`")
-        checks += [
-            F.bool_and(col.isNull() | col.try_cast("bigint").isNotNull()).alias(f"long_{i}"),
-            F.bool_and(col.isNull() | col.try_cast("double").isNotNull()).alias(f"double_{i}"),
-            F.bool_and(col.isNull() | F.lower(col).isin("true", "false")).alias(f"bool_{i}"),
-        ]
-    verdict = df.agg(*checks).first().asDict()
-    typed = []
-    for i, c in enumerate(df.columns):
-        col = F.col(f"`{c}`")
-        if verdict[f"long_{i}"]:
-            typed.append(col.try_cast("bigint").alias(c))
-        elif verdict[f"double_{i}"]:
-            typed.append(col.try_cast("double").alias(c))
-        elif verdict[f"bool_{i}"]:
-            typed.append((F.lower(col) == "true").alias(c))
-        else:
-            typed.append(col.alias(c))
-    return df.select(*typed)
-
-
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Landed JSON records (one per line) under a declared schema."""
     return spark.read.schema(schema).json(path)

@@ -11,9 +11,8 @@ from cadence.functions.dates import day_path
 from cadence.functions.text import rejoin_words
 from cadence.operators.posts import FORUM_POSTS_SCHEMA
 from cadence.sources import landing, raw_logs
-from cadence.sources.text_files import (
-    drop_columns, read_csv_inferred, read_json_records, read_text_csv, write_text_csv,
-)
+from cadence.sources.extracts import read_csv_inferred
+from cadence.sources.text_files import drop_columns, read_json_records, read_text_csv, write_text_csv
 from cadence.tables import RAW_EVENT_SCHEMA
 
 

@@ -46,3 +46,41 @@ def test_short_quotes_and_short_items(spark):
         (3, "The capital of a Peru"), (4, "请问" + chinese + "呢"), (5, "长江"), (6, None)]
     found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 0), (2, 1), (4, 2)]
+
+
+def test_common_phrases_find_the_same_pairs_as_comparing_everything(spark):
+    rng = random.Random(3)
+    words = [f"w{k}" for k in range(60)]
+    phrase = [f"p{k}" for k in range(9)]
+
+    def text(before, after):
+        return [rng.choice(words) for _ in range(before)] + phrase + [rng.choice(words) for _ in range(after)]
+
+    items = [text(rng.randrange(12), rng.randrange(12)) for _ in range(40)] + [phrase, phrase[:7], ["la"] * 90, [f"e{k}" for k in range(30)] + phrase]
+    docs = [text(rng.randrange(20), rng.randrange(20)) for _ in range(30)] + [["la"] * 200]
+    for k, item in enumerate(items[:30]):
+        copy = [w if rng.random() > 0.15 else "other" for w in item]
+        docs.append(copy if k % 2 else ["so"] * k + copy + ["and"] * k)
+    expected = {(d, i) for d, doc in enumerate(docs) for i, item in enumerate(items) if overlap(doc, item)}
+    table = spark.createDataFrame([(k, " ".join(doc)) for k, doc in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {common: decontamination.benchmark_overlaps(table, benchmark, common_seed=common).collect() for common in (2, 10**6)}
+    assert {(r.doc_id, r.item_id) for r in found[2]} == expected and len(found[2]) == len(expected)
+    assert sorted(map(str, found[2])) == sorted(map(str, found[10**6]))
+
+
+def overlap(doc, item):
+    """Whether a mask hits and the words around it agree, tried at every two places."""
+    length = min(len(item), decontamination.STRETCH)
+    for mask in decontamination.MASKS:
+        signs = [k for k, sign in enumerate(mask) if sign == "1"]
+        for i in range(len(item) - len(mask) + 1):
+            first = max(0, min(i - (length - len(decontamination.MASKS[0])) // 2, len(item) - length))
+            for d in range(len(doc) - len(mask) + 1):
+                if any(item[i + k] != doc[d + k] for k in signs):
+                    continue
+                same = sum(0 <= k + d - i < len(doc) and item[k] == doc[k + d - i] for k in range(first, first + length))
+                run = item[i : i + decontamination.EXACT_RUN]
+                if same >= decontamination.AGREE * length or len(run) == decontamination.EXACT_RUN and run == doc[d : d + len(run)]:
+                    return True
+    return False

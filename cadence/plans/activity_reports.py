@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import activity as ops
+from cadence.operators import forecast
 from cadence.tables import read_table
 
 LO, HI = ops.DEFAULT_FIRST_DAY, ops.DEFAULT_LAST_DAY
@@ -180,6 +181,11 @@ FROM activity_log WHERE {_KEPT_CLOSED} GROUP BY 1, 2
 """
 
 
+def forecast_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected plays per region and hour for the week after the log, to plan capacity."""
+    return forecast.forecast_plays(read_table(spark, tables_dir, "activity_log"))
+
+
 def weekly_retention(
     spark: SparkSession, tables_dir: str, lo: str | None = None, hi: str | None = None
 ) -> DataFrame:

@@ -44,7 +44,8 @@ def file_stream(spark: SparkSession, source_dir: str, schema, name_glob: str | N
     return reader.parquet(source_dir)
 
 
-def _run(query: StreamingQuery) -> None:
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a query to stop, and raise what stopped it."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -87,7 +88,7 @@ def land_activity(events: DataFrame, landed_root: str, checkpoint: str, until_ca
         writer = writer.trigger(availableNow=True)
     query = writer.start()
     if until_caught_up:
-        _run(query)
+        run_to_end(query)
     return query
 
 
@@ -163,7 +164,7 @@ def maintain(results: DataFrame, results_path: str, checkpoint: str, until_caugh
     with _state_on_disk(results.sparkSession):
         query = writer.start()
     if until_caught_up:
-        _run(query)
+        run_to_end(query)
     return query
 
 

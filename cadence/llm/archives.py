@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 from cadence.llm.storage import settle
 from cadence.session import new_work_folder
 
-RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
+RECORDS, INDEX = "archive/data.warc.gz", "indexes/places.jsonl"
 #: Payloads under this size are always stored.
 MIN_SHARED_BYTES = 1000
 #: Records of one package that are read in one piece of work.
 RANGE_BYTES = 4 << 20
+#: Ranges that one task reads, one after the other, once every core has work.
+TASK_RANGES = 32
 CAPTURED = "2025-01-01T00:00:00Z"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -93,7 +95,7 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
             return
         store, place = fs.FileSystem.from_uri(folder)
         store.create_dir(place, recursive=True)
-        name = f"pages-{uuid.uuid4().hex}.wacz"
+        name = f"pages-{uuid.uuid4().hex}.zip"
         index, offset = [], 0
         with store.open_output_stream(f"{place}/{name}") as stream, zipfile.ZipFile(stream, "w") as package:
             with package.open(RECORDS, "w", force_zip64=True) as records:
@@ -154,12 +156,13 @@ def _ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 base, _ = members[RECORDS]
                 at, size = members[INDEX]
                 lines = source.read_at(size, at).splitlines()
-            rows, start, lengths = [], base, []
+            rows, start, end, lengths = [], base, base, []
             for line in lines:
                 lengths.append(json.loads(line)["length"])
-                if sum(lengths) >= RANGE_BYTES:
+                end += lengths[-1]
+                if end - start >= RANGE_BYTES:
                     rows.append((path, start, lengths))
-                    start, lengths = start + sum(lengths), []
+                    start, lengths = end, []
             rows += [(path, start, lengths)] if lengths else []
             yield pa.RecordBatch.from_pydict(dict(zip(("path", "start", "lengths"), map(list, zip(*rows))))) if rows else batch.slice(0, 0)
 
@@ -180,6 +183,12 @@ def parse_record(data: bytes) -> dict:
         "refers_to": _page_id(fields["WARC-Refers-To"]) if revisit else None, "payload": None if revisit else payload}
 
 
+def read_tasks(ranges: int, cores: int) -> int:
+    """How many tasks read so many ranges: one for each range while there are cores for them,
+    then more ranges a task, and from ``TASK_RANGES`` on more tasks again."""
+    return max(1, min(ranges, max(cores, -(-ranges // TASK_RANGES))))
+
+
 def read_archives(packages: DataFrame, with_payload: bool = True) -> DataFrame:
     """All records of the packages that column ``path`` names: page_id, url, record_type,
     payload_bytes, payload_digest (hex SHA-1), refers_to and, on request, payload."""
@@ -202,5 +211,5 @@ def read_archives(packages: DataFrame, with_payload: bool = True) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([{name: row[name] for name in kinds} for row in rows], schema)
 
     kinds_text = "page_id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long"
-    spread = ranges.repartition(max(1, ranges.count()))
+    spread = ranges.repartition(read_tasks(ranges.count(), packages.sparkSession.sparkContext.defaultParallelism))
     return spread.mapInArrow(read, kinds_text + ", payload binary" * with_payload)

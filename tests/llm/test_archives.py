@@ -43,3 +43,17 @@ def test_directory_in_the_64_bit_form():
     assert len(members) == 66_000
     start, size = members["m65999"]
     assert source.read_at(size, start) == b"65999"
+
+
+def test_tasks_follow_the_cores_and_then_the_size():
+    assert [archives.read_tasks(n, 8) for n in (0, 1, 5, 100, 256, 320, 1_000_000)] == [1, 1, 5, 8, 8, 10, 31_250]
+
+
+def test_ranges_of_a_package_cover_it_without_gaps(spark, monkeypatch):
+    monkeypatch.setattr(archives, "RANGE_BYTES", 5000)
+    pages = spark.range(200).selectExpr("id AS page_id", "concat('http://a.example/', id) AS url", "'<p>' AS html").coalesce(1)
+    package = archives.write_archives(pages).first()
+    found = [row for batch in archives._ranges(iter([pa.RecordBatch.from_pydict({"path": [package.path]})])) for row in batch.to_pylist()]
+    assert len(found) > 5 and sum(len(r["lengths"]) for r in found) == 200
+    assert all(r["start"] + sum(r["lengths"]) == after["start"] for r, after in zip(found, found[1:]))
+    assert all(sum(r["lengths"][:-1]) < 5000 for r in found)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.dates import event_date
 from cadence.operators.activity import PLAY
+from cadence.session import checkpoint_root
 
 #: Numbers of weeks to choose from; one week repeats the last one.
 LOOK_BACK = (1, 2, 3, 4, 6, 8, 12, 26, 52)
@@ -26,10 +27,13 @@ def median(values: Column) -> Column:
 def forecast_plays(events: DataFrame) -> DataFrame:
     """One row for each region with a play, each of the seven dates after the last event, and
     each hour: region, play_date, hour and expected_plays. Hours without plays count as 0."""
-    day = event_date("event_timestamp")
-    plays = events.where((F.col("action") == PLAY) & F.col("region").isNotNull() & F.col("event_timestamp").isNotNull()).groupBy(
-        "region", day.alias("day"), F.hour("event_timestamp").alias("hour")).agg(F.count("*").alias("plays"))
-    span = events.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))
+    checkpoint_root(events.sparkSession)
+    known = events.where(F.col("event_timestamp").isNotNull())
+    # a few rows for each date, kept so that the log is read once
+    hourly = known.groupBy("region", event_date("event_timestamp").alias("day"), F.hour("event_timestamp").alias("hour")).agg(
+        F.count_if(F.coalesce(F.col("action") == PLAY, F.lit(False))).alias("plays")).checkpoint()
+    plays = hourly.where(F.col("region").isNotNull() & (F.col("plays") > 0))
+    span = hourly.agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     back = F.datediff("last_day", "day")
     weeks = F.greatest(F.lit(1), F.floor((F.datediff("last_day", "first_day") + 1) / 7).cast("int"))
     aged = plays.join(F.broadcast(span)).select(

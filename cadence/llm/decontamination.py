@@ -12,7 +12,8 @@ differ, one of its rarest words beside the phrase must agree. So the work follow
 not the number of passages that use a phrase.
 
 Only column expressions are used: hashing, lookup and comparison run inside one stage, and
-nothing but the found pairs is shuffled.
+nothing but the found pairs is shuffled. Texts are searched in blocks of words, since every hit
+carries the words around it: so memory doesn't grow with the length of a text.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ EXACT_RUN = 13
 _UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
 #: Hashes that stand at more places of the benchmark are looked up with a further word.
 COMMON_SEED = 16
+#: Words of a document that are searched together.
+BLOCK = 200
 #: Hashes of the benchmark that are broadcast at once; more go in further passes.
 BROADCAST_ROWS = 1_000_000
 
@@ -60,6 +63,17 @@ def _seeds(rows: DataFrame, masks: tuple[str, ...]) -> DataFrame:
     return placed.select("*", F.explode(F.array(*seeds)).alias("seed")).where("seed IS NOT NULL")
 
 
+def _blocks(texts: DataFrame, reach: int) -> DataFrame:
+    """``texts`` with ``words`` cut into blocks of ``BLOCK`` words, each with up to ``reach`` more words on
+    both sides; ``block_start`` is where in the text its words begin, ``lead`` how many of them come before the block."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - 1, F.lit(0)), F.lit(BLOCK))
+    block = F.transform(starts, lambda at: F.struct(
+        F.greatest(at - reach, F.lit(0)).alias("block_start"), F.least(at, F.lit(reach)).alias("lead"),
+        F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, F.least(at, F.lit(reach)) + BLOCK + reach).alias("words")))
+    others = [name for name in texts.columns if name != "words"]
+    return texts.select(*others, F.explode_outer(block).alias("block")).select(*others, "block.*")
+
+
 def _stretch(stretch: int, lead: int) -> tuple[Column, Column]:
     """How long the compared stretch of ``words`` is, and where it begins around a hit at ``item_at``."""
     size = F.size("item_words")
@@ -132,7 +146,8 @@ def benchmark_overlaps(
     seeds = settle(alike.agg(F.min("item_at").alias("item_at")), "seeds")
     lookups = settle(_lookups(seeds, passages, agree, common_seed), "lookups")
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), plain_words(F.col("text")).alias("words"))
-    positions = _seeds(texts, (*masks, *("1" * n for n in short)))
+    blocks = _blocks(texts, max(stretch, EXACT_RUN, *map(len, masks)))
+    positions = _seeds(blocks, (*masks, *("1" * n for n in short))).where(F.col("at").between(F.col("lead"), F.col("lead") + BLOCK - 1))
     passes = max(1, math.ceil(lookups.count() / broadcast_rows))
     found = []
     for number in range(passes):
@@ -146,11 +161,11 @@ def benchmark_overlaps(
         run = (F.col("item_at") + EXACT_RUN <= F.size("item_words")) & (
             F.slice("item_words", F.col("item_at") + 1, EXACT_RUN) == F.slice("words", F.col("at") + 1, EXACT_RUN))
         hits = hits.select("doc_id", "text_key", "passage", run.alias("run"), "words", "item_words", length.alias("length"),
-                           first.alias("first"), (F.col("at") - F.col("item_at")).alias("shift"))
+                           first.alias("first"), (F.col("at") - F.col("item_at")).alias("shift"), "block_start")
         same = F.filter(F.sequence("first", F.col("first") + F.col("length") - 1),
                         lambda k: F.get("item_words", k) == F.when(k + F.col("shift") >= 0, F.get("words", k + F.col("shift"))))
         found.append(hits.select("doc_id", "text_key", "passage", "run", (F.size(same) / F.col("length")).alias("agreement"),
-                                 F.greatest(F.lit(0), F.col("first") + F.col("shift")).alias("start")))
+                                 (F.col("block_start") + F.greatest(F.lit(0), F.col("first") + F.col("shift"))).alias("start")))
     pairs = functools.reduce(DataFrame.union, found).where((F.col("agreement") >= agree) | F.col("run"))
     best = pairs.groupBy("doc_id", "text_key", "passage").agg(
         F.max(F.struct("agreement", (-F.col("start")).alias("start"))).alias("best"))

@@ -84,3 +84,14 @@ def overlap(doc, item):
                 if same >= decontamination.AGREE * length or len(run) == decontamination.EXACT_RUN and run == doc[d : d + len(run)]:
                     return True
     return False
+
+
+def test_long_text_that_quotes_all_the_time(spark):
+    passage = [f"w{k}" for k in range(40)]
+    texts = [(0, " ".join(passage * 1000))]
+    texts += [(at, " ".join(["x"] * at + passage + ["y"] * 300)) for at in range(150, 450, 23)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, " ".join(passage))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(table, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.agreement) for r in found) == [(doc_id, 5, 1.0) for doc_id, _ in texts]
+    assert all(r.doc_id <= r.word_start <= r.doc_id + 20 for r in found)

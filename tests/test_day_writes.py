@@ -51,3 +51,11 @@ def test_landed_days(spark, scratch_dir, dealt_out):
         assert counts(landing.read_landed(spark, landed)) == dict.fromkeys(DAYS, 8)
     assert "rebalance" not in dealt_out
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == open_files
+
+
+def test_requested_days(spark, scratch_dir, dealt_out):
+    raw, landed = write_raw(f"{scratch_dir}/raw", DAYS), f"{scratch_dir}/landed"
+    requests = spark.createDataFrame([(1, DAYS[0], 2)], "request_id bigint, run_date string, num_days int")
+    assert [tuple(r) for r in run_load_requests(spark, requests, raw, landed).collect()] == [(1, "ok", 2, 2, 0, 16)]
+    assert counts(landing.read_landed(spark, landed)) == dict.fromkeys(DAYS[:2], 8)
+    assert "rebalance" not in dealt_out

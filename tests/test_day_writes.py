@@ -59,3 +59,9 @@ def test_requested_days(spark, scratch_dir, dealt_out):
     assert [tuple(r) for r in run_load_requests(spark, requests, raw, landed).collect()] == [(1, "ok", 2, 2, 0, 16)]
     assert counts(landing.read_landed(spark, landed)) == dict.fromkeys(DAYS[:2], 8)
     assert "rebalance" not in dealt_out
+
+
+def test_warehouse_run(spark, scratch_dir, catalog, dealt_out):
+    fact, _ = warehouse.warehouse_run(spark, write_raw(f"{scratch_dir}/raw", DAYS), catalog, f"{scratch_dir}/warehouse")
+    assert counts(fact) == dict.fromkeys(DAYS, 8)
+    assert "rebalance" not in dealt_out

@@ -65,3 +65,13 @@ def test_warehouse_run(spark, scratch_dir, catalog, dealt_out):
     fact, _ = warehouse.warehouse_run(spark, write_raw(f"{scratch_dir}/raw", DAYS), catalog, f"{scratch_dir}/warehouse")
     assert counts(fact) == dict.fromkeys(DAYS, 8)
     assert "rebalance" not in dealt_out
+
+
+def test_corrected_day(spark, scratch_dir, catalog, dealt_out):
+    root = f"{scratch_dir}/warehouse"
+    warehouse.warehouse_run(spark, write_raw(f"{scratch_dir}/raw", DAYS), catalog, root)
+    dealt_out.clear()
+    corrected = write_raw(f"{scratch_dir}/corrected", DAYS[1:2], range(7, 9))
+    assert counts(warehouse.reland_day(spark, corrected, root, DAYS[1])) == {DAYS[1]: 4}
+    assert counts(warehouse.decoded_fact(spark, f"{root}/star")) == {DAYS[0]: 8, DAYS[1]: 4, DAYS[2]: 8}
+    assert "rebalance" not in dealt_out

@@ -23,11 +23,13 @@ def erase_users(spark: SparkSession, table: DayTable, user_ids: DataFrame) -> di
     running again removes what is left.
     """
     table.finish(spark)
-    users = broadcast_if_small(user_ids.select("user_id").where("user_id IS NOT NULL").distinct())
+    unique = user_ids.select("user_id").where("user_id IS NOT NULL").distinct()
+    users = broadcast_if_small(unique)
     rows = table.read(spark)
     erased = {r.log_date: r["count"] for r in rows.join(users, "user_id", "left_semi").groupBy("log_date").count().collect()}
     if erased:
-        table.replace(rows.where(F.col("log_date").isin(list(erased))).join(users, "user_id", "left_anti"), erased)
+        left = rows.where(F.col("log_date").isin(list(erased))).join(users, "user_id", "left_anti")
+        table.replace(left, erased, by_day=users is not unique)  # a broadcast leaves the rows where they are read
     return erased
 
 

@@ -75,3 +75,12 @@ def test_corrected_day(spark, scratch_dir, catalog, dealt_out):
     assert counts(warehouse.reland_day(spark, corrected, root, DAYS[1])) == {DAYS[1]: 4}
     assert counts(warehouse.decoded_fact(spark, f"{root}/star")) == {DAYS[0]: 8, DAYS[1]: 4, DAYS[2]: 8}
     assert "rebalance" not in dealt_out
+
+
+def test_erased_listeners(spark, scratch_dir, catalog, dealt_out):
+    root = f"{scratch_dir}/warehouse"
+    warehouse.warehouse_run(spark, write_raw(f"{scratch_dir}/raw", DAYS), catalog, root)
+    dealt_out.clear()
+    gone = spark.createDataFrame([(2,), (99,)], "user_id long")
+    assert sorted(map(tuple, erasure.erase_listeners(spark, root, gone).collect())) == [(day, 2, 6, 2, 6) for day in DAYS]
+    assert "rebalance" not in dealt_out

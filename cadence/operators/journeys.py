@@ -108,7 +108,7 @@ def content_flow_rank(activity: DataFrame, follow: float = 0.85, precision: floa
         received = shares.join(scores.select("content_id", "score"), "content_id").groupBy(F.col("next_id").alias("content_id")).agg(
             F.sum(F.col("score") * F.col("_share")).alias("_received"))
         moved = least + follow * (F.coalesce("_received", F.lit(0.0)) + at_ends / n_items)
-        scores = scores.join(received, "content_id", "left").select(
+        scores = scores.join(received.hint("merge"), "content_id", "left").select(
             "content_id", "moves_in", "moves_out", moved.alias("score"), F.abs(moved - F.col("score")).alias("_change")).checkpoint()
         at_ends, change = scores.agg(stranded, F.sum("_change")).first()
         if change * follow / (1 - follow) <= precision * least:

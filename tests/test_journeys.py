@@ -129,3 +129,20 @@ def test_devices_in_use_together(spark):
 def test_jobs_match_their_sql(spark, sf001, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
     assert_same(job(spark, sf001), sf001, sql)
+
+
+def test_rounds_of_the_ranking_send_the_scores_out_once(spark, monkeypatch):
+    log = spark.createDataFrame(
+        [(1, k % 7, "play", START + dt.timedelta(minutes=k), "tv", "EU", f"s{k % 5}", "2025-03-03") for k in range(60)], ACTIVITY_SCHEMA)
+    kind, plans = type(log), []
+    plain = kind.checkpoint
+
+    def noted(df, *options):
+        kept = plain(df, *options)
+        if "_change" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0])
+        return kept
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    ops.content_flow_rank(log)
+    assert plans and all(plan.count("BroadcastHashJoin") <= 1 for plan in plans)

@@ -8,7 +8,8 @@ offsets, and go on with both halves; what holds no shared cut is a group.
 The two tokens that end a group end at the same byte and are linked. How often each pair of ids
 is linked in the whole corpus says which ids of the two vocabularies stand for each other. The
 counts of frequent pairs, as many as fit a fixed size, go to every task; the few links of rarer
-pairs are joined with theirs.
+pairs are joined with theirs. Between these steps a text is held as its tally: each of its pairs
+once, and how many links hold it. Words repeat, so that is far less than all links.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,10 +32,12 @@ from cadence.llm.tokens import Tokenizer, tokenizer
 
 #: Linked pairs whose counts are sent to every task at most, 17 bytes each.
 FREQUENT_PAIRS = 2_000_000
-#: Links that a task gathers before it adds them up.
-_GATHERED = 1 << 22
-_ID_BITS = 32
-_TEXTS = 64
+#: Entries of tallies that a task gathers before it adds them up.
+_GATHERED = 1 << 20
+#: Both vocabularies have fewer ids than fit in so many bits.
+_ID_BITS = 16
+#: Texts are aligned together up to this number and, unless one alone is longer, so many bytes.
+_TEXTS, _TEXT_BYTES = 64, 1 << 20
 
 
 class PieceVocabulary:
@@ -90,7 +94,7 @@ def _signed(sign: str, size: int) -> np.ndarray:
 def signed_ids(a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cuts: np.ndarray) -> np.ndarray:
     """The ids of both sides as text, group by group. Each has a sign after it: ``|`` between
     the sides, ``;`` after a group, and a comma elsewhere."""
-    size = 1 << 16  # both vocabularies are smaller
+    size = 1 << _ID_BITS
     a_sizes, b_sizes = np.diff(a_cuts, prepend=-1), np.diff(b_cuts, prepend=-1)
     a_places = np.arange(len(a_ids)) + np.repeat(np.cumsum(b_sizes) - b_sizes, a_sizes)
     b_places = np.arange(len(b_ids)) + np.repeat(np.cumsum(a_sizes), b_sizes)
@@ -100,7 +104,22 @@ def signed_ids(a_ids: np.ndarray, b_ids: np.ndarray, a_cuts: np.ndarray, b_cuts:
     return out
 
 
-def _aligned(texts: list[str], words: Tokenizer, pieces: PieceVocabulary) -> list[tuple]:
+def _tallies(links: np.ndarray, edges: np.ndarray) -> list[bytes]:
+    """The tally of each text, whose links lie between two ``edges``: its pairs, then their numbers of links."""
+    pairs = links[:, 1] << _ID_BITS | links[:, 0]
+    owners = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    found, times = np.unique(owners << 2 * _ID_BITS | pairs, return_counts=True)
+    ends = np.searchsorted(found, np.arange(len(edges)) << 2 * _ID_BITS)
+    both = np.stack([found & (1 << 2 * _ID_BITS) - 1, times]).astype("<u4")
+    return [both[:, a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+
+
+def _tally(value: bytes) -> np.ndarray:
+    """The pairs of a text, each as one number, and below them how many links hold each."""
+    return np.frombuffer(value, "<u4").reshape(2, -1).astype(np.int64)
+
+
+def _aligned(texts: list[str], words: Tokenizer, pieces: PieceVocabulary, tally: bool) -> list[tuple]:
     """The row of each text. All texts are laid end to end, where each end is a shared cut."""
     a_all = words.encode([" " + t if t else t for t in texts], added=False)
     b_all = [pieces.model.encode(t, num_threads=1) for t in texts]
@@ -111,19 +130,31 @@ def _aligned(texts: list[str], words: Tokenizer, pieces: PieceVocabulary) -> lis
     a_edges, b_edges = (np.cumsum([0, *map(len, side)]) for side in (a_all, b_all))
     a_cuts, b_cuts = shared_cuts(np.cumsum(words.sizes[a_ids]), np.cumsum(pieces.sizes[b_ids]))
     parts = signed_ids(a_ids, b_ids, a_cuts, b_cuts).tolist()
-    links = np.column_stack([a_ids[a_cuts], b_ids[b_cuts]]).astype("<u4")
+    links = np.column_stack([a_ids[a_cuts], b_ids[b_cuts]])
     groups = np.searchsorted(a_cuts, a_edges)
+    held = _tallies(links, groups) if tally else [links[a:b].astype("<u4").tobytes() for a, b in zip(groups[:-1], groups[1:])]
     rows = []
     for k in range(len(texts)):
         text = "".join(parts[a_edges[k] + b_edges[k] : a_edges[k + 1] + b_edges[k + 1]])[:-1]
-        rows.append((len(a_all[k]), len(b_all[k]), int(groups[k + 1] - groups[k]), text and hashlib.sha256(text.encode()).hexdigest(),
-                     links[groups[k] : groups[k + 1]].tobytes()))
+        rows.append((len(a_all[k]), len(b_all[k]), int(groups[k + 1] - groups[k]), text and hashlib.sha256(text.encode()).hexdigest(), held[k]))
     return rows
 
 
-def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame:
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows that are aligned together, in order."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = before = 0
+    while start < len(batch):
+        fitting = int(np.searchsorted(ends, before + _TEXT_BYTES, "right"))
+        end = max(start + 1, min(start + _TEXTS, fitting))
+        yield batch.slice(start, end - start)
+        start, before = end, int(ends[end - 1])
+
+
+def align_tokens(docs: DataFrame, ranks_file: str, model_file: str, tally: bool = False) -> DataFrame:
     """Encode column ``text`` both ways and align: doc_id, n_a, n_b, n_groups, groups_sha256 and
     links, the pairs of linked ids (8 bytes each: the id of the byte vocabulary, then that of the pieces).
+    With ``tally``, links has each different pair once and how many links hold it, as ``link_counts`` takes them.
 
     The piece vocabulary puts a space before a text, so the other one gets it too. Special
     tokens named in a text are plain text. Texts that are null or empty, or that the pieces
@@ -135,39 +166,35 @@ def align_tokens(docs: DataFrame, ranks_file: str, model_file: str) -> DataFrame
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pieces = tokenizer(ranks_file), _pieces(model_file)
         for batch in batches:
-            for k in range(0, len(batch), _TEXTS):
-                part = batch.slice(k, _TEXTS)
-                rows = _aligned([t.as_py() or "" for t in part["text"]], words, pieces)
+            for part in _slices(batch):
+                rows = _aligned([t.as_py() or "" for t in part["text"]], words, pieces, tally)
                 columns = [part["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), (*[pa.int64()] * 3, pa.string(), pa.binary())))]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
 
     return docs.select("doc_id", "text").mapInArrow(align, schema)
 
 
-def _pairs(links: bytes) -> np.ndarray:
-    """The linked pairs of a text, each as one number."""
-    ids = np.frombuffer(links, "<u4").reshape(-1, 2).astype(np.int64)
-    return ids[:, 1] << _ID_BITS | ids[:, 0]
-
-
 def _counted(held: list[np.ndarray]) -> pa.RecordBatch:
-    pairs, counts = np.unique(np.concatenate(held), return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+    pairs, times = np.concatenate(held, axis=1)
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    return pa.RecordBatch.from_arrays([pa.array(pairs[first]), pa.array(np.add.reduceat(times[order], first))], ["pair", "n"])
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
-    """How often each pair of ids is linked in all texts: pair (the piece's id in the upper 32
-    bits, the other in the lower), n, and best: whether no other pair of the piece has more."""
+    """How often each pair of ids is linked in all texts, from their tallies: pair (the piece's id
+    above the lowest 16 bits, the other in them), n, and best: whether no other pair of the piece has more."""
 
     def own_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for links in (value.as_py() for batch in batches for value in batch["links"]):
-            held.append(_pairs(links))
-            size += len(held[-1])
+            held.append(_tally(links))
+            size += held[-1].shape[1]
             if size > _GATHERED:
                 yield _counted(held)
                 held, size = [], 0
-        if held:
+        if size:
             yield _counted(held)
 
     counts = aligned.select("links").mapInArrow(own_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -193,7 +220,7 @@ def aligned_documents(docs: DataFrame, ranks_file: str, model_file: str, frequen
     Every group has one link. See ``align_tokens`` for texts without tokens; these get zeros.
     Repeated rows count as often; other columns don't matter.
     """
-    aligned = settle(align_tokens(docs, ranks_file, model_file).withColumn("row", F.monotonically_increasing_id()), "aligned")
+    aligned = settle(align_tokens(docs, ranks_file, model_file, tally=True).withColumn("row", F.monotonically_increasing_id()), "aligned")
     counts = settle(link_counts(aligned), "counts")
     least = _frequent(counts, frequent_pairs)
     frequent = counts.where(F.col("n") >= least).toPandas().sort_values("pair")
@@ -203,13 +230,13 @@ def aligned_documents(docs: DataFrame, ranks_file: str, model_file: str, frequen
         pairs, n, best = shared.value
         sums, bests, rest = [], [], []
         for value in links:
-            own = _pairs(value.as_py())
+            own, times = _tally(value.as_py())
             at = np.searchsorted(pairs, own)
             at[at == len(pairs)] = 0
             known = pairs[at] == own if len(pairs) else np.zeros(len(own), bool)
-            sums.append(int(n[at[known]].sum()))
-            bests.append(int(best[at[known]].sum()))
-            rest.append(own[~known])
+            sums.append(int(n[at[known]] @ times[known]))
+            bests.append(int(best[at[known]] @ times[known]))
+            rest.append(np.repeat(own[~known], times[~known]))
         kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()))
         return pa.StructArray.from_arrays(list(map(pa.array, (sums, bests, rest), kinds)), ["count_sum", "n_best", "rare"])
 

@@ -8,6 +8,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -84,3 +85,31 @@ def test_documents_are_aligned_as_by_comparing_all_cuts(spark, frequent_pairs):
 
 def test_an_empty_table(spark):
     assert alignment.aligned_documents(spark.createDataFrame([], "doc_id long, text string"), RANKS, MODEL).collect() == []
+
+
+def test_a_text_is_held_in_less_room_than_it_takes_however_often_its_words_repeat(spark, monkeypatch):
+    held = {}
+
+    def settle(df, purpose, *options, write=alignment.settle):
+        held[purpose] = write(df, purpose, *options)
+        return held[purpose]
+
+    monkeypatch.setattr(alignment, "settle", settle)
+    text = "the same words again " * 5000
+    row = alignment.aligned_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), RANKS, MODEL).first()
+    assert row.n_links > 15_000
+    assert len(held["aligned"].first().links) < len(text) / 100
+
+
+def test_links_are_in_the_order_of_the_text(spark):
+    docs = spark.createDataFrame([(1, "the same the"), (2, None)], "doc_id long, text string")
+    links = {r.doc_id: np.frombuffer(r.links, "<u4").reshape(-1, 2).tolist() for r in alignment.align_tokens(docs, RANKS, MODEL).collect()}
+    assert len(links[1]) == 3 and links[1][0] == links[1][2] != links[1][1] and links[2] == []
+
+
+def test_long_texts_are_aligned_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(alignment, "_TEXT_BYTES", 10)
+    monkeypatch.setattr(alignment, "_TEXTS", 3)
+    texts = ["a", None, "b", "c", "d" * 9, "e", "f" * 50, "", "g" * 10, "h"]
+    parts = [part["text"].to_pylist() for part in alignment._slices(pa.RecordBatch.from_pydict({"text": texts}))]
+    assert parts == [["a", None, "b"], ["c", "d" * 9], ["e"], ["f" * 50], ["", "g" * 10], ["h"]]
